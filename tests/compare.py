@@ -1,5 +1,6 @@
 """Compare a Spark result with a DuckDB result of reference SQL."""
 
+import datetime
 import math
 import os
 
@@ -27,6 +28,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if v is pd.NaT:
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     return v
