@@ -34,15 +34,15 @@ def is_missing_token(stripped: Column) -> Column:
     return stripped.isNull() | stripped.isin(MISSING_TOKENS)
 
 
-def number_fails(c) -> Column:
+def number_fails(c, stripped: bool = False) -> Column:
     """True when the text is present but is not a plain number."""
-    s = strip_text(c)
+    s = _col(c) if stripped else strip_text(c)
     return ~is_missing_token(s) & ~s.rlike(NUMBER_PATTERN)
 
 
-def parse_number(c) -> Column:
+def parse_number(c, stripped: bool = False) -> Column:
     """Parse text as a double; missing tokens and malformed text give null."""
-    s = strip_text(c)
+    s = _col(c) if stripped else strip_text(c)
     return F.when(~is_missing_token(s) & s.rlike(NUMBER_PATTERN), s.try_cast("double"))
 
 
@@ -54,15 +54,15 @@ def _parse_ts(s: Column) -> Column:
     ).cast("timestamp_ntz")
 
 
-def date_fails(c) -> Column:
+def date_fails(c, stripped: bool = False) -> Column:
     """True when the text is present but is not a real yyyy-MM-dd[ HH:mm:ss] time."""
-    s = strip_text(c)
+    s = _col(c) if stripped else strip_text(c)
     return ~is_missing_token(s) & _parse_ts(s).isNull()
 
 
-def parse_timestamp(c) -> Column:
+def parse_timestamp(c, stripped: bool = False) -> Column:
     """Parse yyyy-MM-dd or yyyy-MM-dd HH:mm:ss into timestamp_ntz; anything else is null."""
-    s = strip_text(c)
+    s = _col(c) if stripped else strip_text(c)
     return F.when(~is_missing_token(s), _parse_ts(s))
 
 

@@ -108,28 +108,26 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over pairwise-complete rows.
 
     Null when fewer than two complete rows or a zero variance; the diagonal
-    is exactly 1 otherwise. One aggregate computes every unique pair.
+    is exactly 1 otherwise. Each row emits its unique column pairs and one
+    aggregate keyed by pair sums them, with map-side partial aggregation.
     """
     cols = list(cols)
-    aggs = []
-    pairs = []
-    for i, x in enumerate(cols):
-        for j in range(i, len(cols)):
-            y = cols[j]
-            xe, ye = F.col(x).cast("double"), F.col(y).cast("double")
-            aggs += [F.regr_count(ye, xe).alias(f"n_{i}_{j}"), F.regr_sxy(ye, xe).alias(f"sxy_{i}_{j}"),
-                     F.regr_sxx(ye, xe).alias(f"sxx_{i}_{j}"), F.regr_syy(ye, xe).alias(f"syy_{i}_{j}")]
-            pairs.append((i, j))
-    row = df.agg(*aggs)
-    structs = []
-    for i, j in pairs:
-        n, sxy, sxx, syy = (F.col(f"{p}_{i}_{j}") for p in ("n", "sxy", "sxx", "syy"))
-        valid = (n >= 2) & (sxx > 0) & (syy > 0)
-        corr = F.when(valid, F.lit(1.0) if i == j else sxy / F.sqrt(sxx * syy))
-        structs.append(F.struct(F.lit(cols[i]).alias("x"), F.lit(cols[j]).alias("y"), corr.alias("corr")))
-        if i != j:
-            structs.append(F.struct(F.lit(cols[j]).alias("x"), F.lit(cols[i]).alias("y"), corr.alias("corr")))
-    return row.select(F.explode(F.array(*structs)).alias("kv")).select("kv.x", "kv.y", "kv.corr")
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(cols[i]).cast("double").alias("a"),
+                 F.col(cols[j]).cast("double").alias("b")) for i, j in pairs])).alias("p")) \
+        .select("p.i", "p.j", "p.a", "p.b")
+    sums = long.groupBy("i", "j").agg(
+        F.regr_count("b", "a").alias("n"), F.regr_sxy("b", "a").alias("sxy"),
+        F.regr_sxx("b", "a").alias("sxx"), F.regr_syy("b", "a").alias("syy"))
+    valid = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    corr = F.when(valid, F.when(F.col("i") == F.col("j"), F.lit(1.0))
+                  .otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
+    names = F.array(*[F.lit(c) for c in cols])
+    both = sums.select(F.explode(F.array_distinct(F.array(
+        F.struct(F.col("i").alias("x"), F.col("j").alias("y"), corr.alias("corr")),
+        F.struct(F.col("j").alias("x"), F.col("i").alias("y"), corr.alias("corr"))))).alias("r"))
+    return both.select(names[F.col("r.x")].alias("x"), names[F.col("r.y")].alias("y"), F.col("r.corr").alias("corr"))
 
 
 def histogram(df: DataFrame, col: str, bins: int = 40) -> DataFrame:

@@ -2,19 +2,22 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, which fails for a group holding a third of a 100 TB table.
-This operator gets the same answer in three distributed passes:
-
-1. one aggregate per group: row count, min, max and an approximate
-   (Greenwald-Khanna) bracket around each wanted rank;
-2. one aggregate per group: rows below each bracket and rows inside it; a
-   bracket that misses its rank (the sketch bound makes this rare) widens to
-   [min, max];
-3. only the rows inside a bracket are grouped by (group, quantile, value);
-   a running count over those few distinct values finds the two order
-   statistics around position ``q * (n - 1)``, which are interpolated.
-
-Every pass is a hash aggregate with map-side partial aggregation, so hot
-groups are combined before the shuffle.
+This operator gets the same answer in two distributed passes:
+
+1. one aggregate per group: row count, min, max and a Greenwald-Khanna sketch
+   (``percentile_approx``) read at ``q -/+ 3/accuracy`` for each wanted
+   probability. The sketch's rank error is at most ``n/accuracy``, so for a
+   group of ``n >= 4 * accuracy`` rows that bracket always holds the two order
+   statistics around position ``q * (n - 1)``; smaller groups use their whole
+   ``[min, max]`` range, which is small by definition.
+2. one aggregate per (group, quantile, value) over the rows inside a bracket;
+   every row below the bracket is folded into a single sentinel count per
+   (group, quantile) during map-side partial aggregation. A running count over
+   those few distinct values finds the two order statistics, which are
+   interpolated linearly.
+
+A bracket that misses its rank cannot happen under the sketch's bound; if it
+ever did, the query raises an error rather than return a wrong value.
 """
 
 from __future__ import annotations
@@ -36,10 +39,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
     """Interpolated quantiles of ``value`` per group.
 
     Returns one row per group of ``by`` (null keys form their own group) that
-    has at least one non-null value, with one double column per entry of
-    ``probs`` (name -> probability in [0, 1]) and ``_n``, the non-null count.
-    The k-th quantile sits at 0-based position ``q * (n - 1)`` of the sorted
-    values, interpolated linearly between its two neighbours.
+    has at least one non-null value, with ``_n`` (the non-null count) and one
+    double column per entry of ``probs`` (name -> probability in [0, 1]). The
+    quantile sits at 0-based position ``q * (n - 1)`` of the sorted values.
     """
     by = list(by)
     constant_key = not by
@@ -49,86 +51,77 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
         by = ["_g"]
     names = list(probs)
     qs = [float(probs[n]) for n in names]
+    idx = list(range(len(qs)))
     margin = 3.0 / accuracy
-    lo_ps = [max(0.0, q - margin) for q in qs]
-    hi_ps = [min(1.0, q + margin) for q in qs]
+    small = 4 * accuracy
 
     base = (df.select(*[F.col(c) for c in by], F.col(value).cast("double").alias(_V))
               .where(F.col(_V).isNotNull() & ~F.isnan(F.col(_V))))
 
-    # Pass 1: counts and approximate brackets.
+    # Pass 1: counts, range and sketch brackets.
     stats = base.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min(_V).alias("_mn"),
         F.max(_V).alias("_mx"),
-        F.percentile_approx(_V, lo_ps, accuracy).alias("_lo"),
-        F.percentile_approx(_V, hi_ps, accuracy).alias("_hi"),
+        F.percentile_approx(_V, [max(0.0, q - margin) for q in qs], accuracy).alias("_alo"),
+        F.percentile_approx(_V, [min(1.0, q + margin) for q in qs], accuracy).alias("_ahi"),
     )
-    idx = list(range(len(qs)))
+    whole = F.col("_n") < small
     pos = [F.lit(q) * (F.col("_n") - 1) for q in qs]
-    stats = stats.select(
-        *by, "_n", "_mn", "_mx",
+    brackets = stats.select(
+        *by, "_n",
         F.array(*[F.floor(p).cast("bigint") for p in pos]).alias("_r0"),
         F.array(*[F.ceil(p).cast("bigint") for p in pos]).alias("_r1"),
         F.array(*[p - F.floor(p) for p in pos]).alias("_fr"),
-        F.array(*[F.when(F.lit(qs[i]) <= 0, F.col("_mn")).otherwise(F.col("_lo")[i]) for i in idx]).alias("_lo"),
-        F.array(*[F.when(F.lit(qs[i]) >= 1, F.col("_mx")).otherwise(F.col("_hi")[i]) for i in idx]).alias("_hi"),
+        F.array(*[F.when(whole | F.lit(qs[i] <= 0), F.col("_mn")).otherwise(F.col("_alo")[i])
+                  for i in idx]).alias("_lo"),
+        F.array(*[F.when(whole | F.lit(qs[i] >= 1), F.col("_mx")).otherwise(F.col("_ahi")[i])
+                  for i in idx]).alias("_hi"),
     )
 
-    # Pass 2: rows below and inside each bracket; widen brackets that miss.
-    s = stats.alias("s")
-    joined = base.alias("b").join(s, _join_cond(base.alias("b"), s, by))
-    counts = joined.groupBy(*[F.col(f"s.{c}") for c in by]).agg(
-        *[F.sum(F.when(F.col(_V) < F.col("_lo")[i], 1).otherwise(0)).alias(f"_below{i}") for i in idx],
-        *[F.sum(F.when(F.col(_V).between(F.col("_lo")[i], F.col("_hi")[i]), 1).otherwise(0)).alias(f"_in{i}")
-          for i in idx],
-    )
-    c = counts.alias("c")
-    checked = stats.alias("s2").join(c, _join_cond(stats.alias("s2"), c, by))
-    ok = [(F.col(f"_below{i}") <= F.col("_r0")[i]) & (F.col(f"_below{i}") + F.col(f"_in{i}") > F.col("_r1")[i])
-          for i in idx]
-    brackets = checked.select(
-        *[F.col(f"s2.{c}").alias(c) for c in by], "_n", "_r0", "_r1", "_fr",
-        F.array(*[F.when(ok[i], F.col("_lo")[i]).otherwise(F.col("_mn")) for i in idx]).alias("_blo"),
-        F.array(*[F.when(ok[i], F.col("_hi")[i]).otherwise(F.col("_mx")) for i in idx]).alias("_bhi"),
-        F.array(*[F.when(ok[i], F.col(f"_below{i}")).otherwise(F.lit(0)) for i in idx]).alias("_bbelow"),
-    )
-
-    # Pass 3: the few distinct values inside each bracket, with running counts.
+    # Pass 2: rows below a bracket collapse to one sentinel (kind 0); rows inside keep their value.
     br = brackets.alias("br")
-    inside = base.alias("b2").join(br, _join_cond(base.alias("b2"), br, by))
-    inside = inside.select(
-        *[F.col(f"br.{c}").alias(c) for c in by], F.col(_V),
-        F.explode(F.filter(F.sequence(F.lit(0), F.lit(len(qs) - 1)),
-                           lambda i: F.col(_V).between(F.col("_blo")[i], F.col("_bhi")[i]))).alias("_qi"),
-    )
-    distinct_vals = inside.groupBy(*by, "_qi", _V).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*by, "_qi").orderBy(_V).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = distinct_vals.withColumn("_cum", F.sum("_c").over(w))
-    b3 = brackets.alias("b3")
+    joined = base.alias("b").join(br, _join_cond(base.alias("b"), br, by))
+    tagged = joined.select(
+        *[F.col(f"br.{c}").alias(c) for c in by],
+        F.explode(F.filter(
+            F.transform(F.sequence(F.lit(0), F.lit(len(qs) - 1)), lambda i: F.struct(
+                i.alias("qi"),
+                F.when(F.col(_V) < F.col("_lo")[i], F.lit(0))
+                 .when(F.col(_V) <= F.col("_hi")[i], F.lit(1)).alias("kind"),
+                F.when(F.col(_V) >= F.col("_lo")[i], F.col(_V)).alias("v"))),
+            lambda s: s["kind"].isNotNull())).alias("_t"),
+    ).select(*by, "_t.qi", "_t.kind", "_t.v")
+    counted = tagged.groupBy(*by, "qi", "kind", "v").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*by, "qi").orderBy("kind", "v").rowsBetween(Window.unboundedPreceding,
+                                                                       Window.currentRow)
+    running = counted.withColumn("_cum", F.sum("_c").over(w))
     r = running.alias("r")
-    located = r.join(b3, _join_cond(r, b3, by)).select(
-        *[F.col(f"b3.{c}").alias(c) for c in by], "_qi", _V, "_cum", "_c", "_n",
-        (F.col("_bbelow")[F.col("_qi")]).alias("_below"),
-        (F.col("_r0")[F.col("_qi")]).alias("_r0"),
-        (F.col("_r1")[F.col("_qi")]).alias("_r1"),
-        (F.col("_fr")[F.col("_qi")]).alias("_fr"),
-    )
-    # A distinct value v covers 0-based ranks [below + cum - c, below + cum - 1].
-    start = F.col("_below") + F.col("_cum") - F.col("_c")
-    end = F.col("_below") + F.col("_cum") - 1
-    picked = located.groupBy(*by, "_qi").agg(
+    b2 = brackets.alias("b2")
+    located = r.join(b2, _join_cond(r, b2, by)).select(
+        *[F.col(f"b2.{c}").alias(c) for c in by], "qi", "kind", "v", "_cum", "_c", "_n",
+        F.col("_r0")[F.col("qi")].alias("_r0"), F.col("_r1")[F.col("qi")].alias("_r1"),
+        F.col("_fr")[F.col("qi")].alias("_fr"))
+    # A bucket covers 0-based ranks [cum - c, cum - 1].
+    start = F.col("_cum") - F.col("_c")
+    end = F.col("_cum") - 1
+    hit0 = (start <= F.col("_r0")) & (end >= F.col("_r0"))
+    hit1 = (start <= F.col("_r1")) & (end >= F.col("_r1"))
+    picked = located.groupBy(*by, "qi").agg(
         F.first("_n").alias("_n"),
         F.first("_fr").alias("_fr"),
-        F.min(F.when((start <= F.col("_r0")) & (end >= F.col("_r0")), F.col(_V))).alias("_v0"),
-        F.min(F.when((start <= F.col("_r1")) & (end >= F.col("_r1")), F.col(_V))).alias("_v1"),
+        F.min(F.when(hit0, F.col("v"))).alias("_v0"),
+        F.min(F.when(hit1, F.col("v"))).alias("_v1"),
+        F.max(F.when(hit0 & (F.col("kind") == 0), F.lit(1)).otherwise(F.lit(0))).alias("_miss"),
     )
+    checked = F.when((F.col("_miss") == 1) | F.col("_v0").isNull() | F.col("_v1").isNull(),
+                     F.raise_error(F.lit("quantile bracket missed its rank; raise the accuracy")))
     interp = F.when(F.col("_v0") == F.col("_v1"), F.col("_v0")).otherwise(
         F.col("_v0") + (F.col("_v1") - F.col("_v0")) * F.col("_fr"))
-    long = picked.select(*by, "_n", "_qi", interp.alias("_q"))
+    long = picked.select(*by, "_n", "qi", F.coalesce(checked.cast("double"), interp).alias("_q"))
     wide = long.groupBy(*by).agg(
         F.first("_n").alias("_n"),
-        *[F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(names[i]) for i in idx],
+        *[F.max(F.when(F.col("qi") == i, F.col("_q"))).alias(names[i]) for i in idx],
     )
     return wide.drop("_g") if constant_key else wide
 

@@ -17,7 +17,7 @@ from hirelens import presets as P
 from hirelens.functions import columns as C
 from hirelens.operators.clean import cap_outliers_iqr, impute, keep_first, union_by_name
 from hirelens.operators.quantiles import exact_quantiles, quantiles_of_columns
-from hirelens.session import scratch_path
+from hirelens.session import materialize, scratch_path, shared_dir
 from hirelens.sources.feeds import FEED_TABLES, read_feed, read_ordinal_codes
 from hirelens.sources.sinks import write_json_document, write_table
 
@@ -35,6 +35,9 @@ def parse_feed_lines(raw: DataFrame, source: str) -> DataFrame:
     ``invalid_columns`` (sorted names) and ``quarantined``.
     """
     has_local = "salary_local" in raw.columns
+    inputs = [c for c in VALIDATED_COLUMNS if c in raw.columns]
+    # Strip each raw field once; parsing and failure tests read the stripped text.
+    raw = raw.select("*", *[C.strip_text(c).alias(f"_s_{c}") for c in inputs])
     parsed = {}
     fails = {}
     for c in P.NUMERIC_RAW:
@@ -42,15 +45,15 @@ def parse_feed_lines(raw: DataFrame, source: str) -> DataFrame:
             parsed[c] = F.lit(None).cast("double")
             fails[c] = F.lit(False)
         else:
-            parsed[c] = C.parse_number(c)
-            fails[c] = C.number_fails(c)
+            parsed[c] = C.parse_number(f"_s_{c}", stripped=True)
+            fails[c] = C.number_fails(f"_s_{c}", stripped=True)
     for c in P.DATE_RAW:
-        parsed[c] = C.parse_timestamp(c)
-        fails[c] = C.date_fails(c)
+        parsed[c] = C.parse_timestamp(f"_s_{c}", stripped=True)
+        fails[c] = C.date_fails(f"_s_{c}", stripped=True)
     invalid = F.array_sort(F.filter(
         F.array(*[F.when(fails[c], F.lit(c)) for c in VALIDATED_COLUMNS]), lambda x: x.isNotNull()))
     out = raw.select("*", *[parsed[c].alias(f"{c}_parsed") for c in VALIDATED_COLUMNS],
-                     invalid.alias("invalid_columns"))
+                     invalid.alias("invalid_columns")).drop(*[f"_s_{c}" for c in inputs])
     return out.withColumn("quarantined", (F.size("invalid_columns") > 0) | F.col("job_id").isNull())
 
 
@@ -133,10 +136,12 @@ def clean_source(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
 
     Statistics (medians, modes, quartiles) are computed over this source only.
     """
-    derived = derive_source(spark, data_dir, source)
-    modes = [c for c in P.TEXT_COLUMNS]
-    filled = impute(derived, medians=P.IMPUTED_NUMBERS, modes=modes)
-    first = keep_first(filled, ["job_id"], ["row_ord"])
+    shared_dir(spark)
+    # Parsing is the expensive, regex-heavy step: do it once and cut the lineage
+    # so the statistics passes below re-read parsed rows, not raw text.
+    derived = materialize(derive_source(spark, data_dir, source), f"parsed_{source}")
+    filled = impute(derived, medians=P.IMPUTED_NUMBERS, modes=list(P.TEXT_COLUMNS))
+    first = materialize(keep_first(filled, ["job_id"], ["row_ord"]), f"deduplicated_{source}")
     capped = cap_outliers_iqr(first, P.CAPPED_COLUMNS)
     out = capped.withColumn("posting_date", C.format_date("posting_ts")) \
                 .withColumn("application_deadline", C.format_date("deadline_ts"))

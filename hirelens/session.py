@@ -51,3 +51,15 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared folder for one written table."""
     return f"{shared_dir(spark)}/hirelens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write a DataFrame as Parquet under the shared folder and read it back.
+
+    This cuts the lineage in one pass (unlike an RDD checkpoint, which
+    computes its input twice) and later reads prune columns at the scan.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
