@@ -158,7 +158,7 @@ def merge_sources(cleaned: list[DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Written tables, once per session and data folder.
 
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 _WRITTEN: dict[tuple[str, str], dict[str, str]] = {}
 
 
