@@ -9,7 +9,7 @@ sequence of distributed aggregations over the written design table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelens import presets as P
@@ -20,6 +20,7 @@ from hirelens.operators.clean import impute
 from hirelens.plans.cleaning import merged_table
 from hirelens.plans.features import (KEYS, _memo, build_feature_table, holdout_split, labelled_rows,
                                      stratified_holdout_split)
+from hirelens.session import scratch_path
 
 
 def regression_design(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +124,34 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     z = cluster_points(spark, data_dir)
     vectors, shares = M.principal_components(z, P.CLUSTER_COLUMNS, 2)
     return M.project(z, P.CLUSTER_COLUMNS, vectors, shares, KEYS)
+
+
+def _importance_rows(spark: SparkSession, task: str, model, names: list[str]) -> DataFrame:
+    weights = model.featureImportances.toArray()
+    if len(weights) != len(names):
+        raise ValueError(f"{len(weights)} importances for {len(names)} feature names")
+    # One row per encoded feature: the table is as wide as the design, not as long as the data.
+    rows = [(task, n, float(w)) for n, w in zip(names, weights)]
+    return spark.createDataFrame(rows, "task string, feature string, importance double")
+
+
+def salary_feature_importance(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """Impurity importance of every encoded feature in forests fitted on all rows; top 20 per task.
+
+    Each task's table is written under the shared folder and the two are read back together.
+    """
+    vocab = FE.categories(build_feature_table(spark, data_dir), P.FEATURE_CATEGORICAL)
+    names = FE.feature_names(P.FEATURE_NUMERIC, vocab)
+    reg = M.REGRESSORS["forest"]().setFeaturesCol("features").setLabelCol(P.TARGET) \
+        .fit(regression_design(spark, data_dir))
+    cls_rows = classification_design(spark, data_dir)
+    cls = M.classifiers(0)["forest"]().setFeaturesCol("features").setLabelCol("label").fit(cls_rows)
+    w = Window.partitionBy("task").orderBy(F.desc("importance"), "feature")
+    paths = []
+    for task, model in (("regression", reg), ("classification", cls)):
+        ranked = _importance_rows(spark, task, model, names).withColumn("rank", F.row_number().over(w)) \
+            .where(F.col("rank") <= top).select("task", F.col("rank").cast("int"), "feature", "importance")
+        path = scratch_path(spark, f"feature-importance-{task}")
+        ranked.write.mode("overwrite").parquet(path)
+        paths.append(path)
+    return spark.read.parquet(*paths)

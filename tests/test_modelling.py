@@ -77,3 +77,24 @@ def test_pca_matches_eigen_decomposition(spark, sf_dir):
     np.testing.assert_allclose(got["pc2"].to_numpy(), b @ vecs[:, 1], atol=1e-6)
     np.testing.assert_allclose(got["explained_1"].iloc[0], vals[0] / vals.sum(), rtol=1e-6)
     np.testing.assert_allclose(got["explained_2"].iloc[0], vals[1] / vals.sum(), rtol=1e-6)
+
+
+def test_encoding_gives_zeros_for_unseen_categories(spark):
+    from hirelens.operators import models as M
+    fit = spark.createDataFrame([(1.0, "b"), (2.0, "a"), (3.0, "c")], "x double, level string")
+    new = spark.createDataFrame([(4.0, "a"), (5.0, "z")], "x double, level string")
+    rows = M.encode(fit, new, ["x"], ["level"], ["x"]).select("x", vector_to_array("features").alias("v")).collect()
+    got = {r.x: list(r.v) for r in rows}
+    assert got[4.0] == [4.0, 1.0, 0.0, 0.0]
+    assert got[5.0] == [5.0, 0.0, 0.0, 0.0]
+
+
+def test_feature_importance_tops_and_names(spark, small_dir):
+    got = MD.salary_feature_importance(spark, small_dir).toPandas()
+    assert sorted(got["task"].unique()) == ["classification", "regression"]
+    for _, part in got.groupby("task"):
+        part = part.sort_values("rank")
+        assert list(part["rank"]) == list(range(1, 21))
+        assert (part["importance"].diff().dropna() <= 1e-12).all()
+        assert {"years_experience", "experience_level_ord"} & set(part["feature"].head(3))
+        assert part["importance"].sum() <= 1.0 + 1e-9
