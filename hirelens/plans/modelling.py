@@ -9,6 +9,7 @@ sequence of distributed aggregations over the written design table.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -155,3 +156,17 @@ def salary_feature_importance(spark: SparkSession, data_dir: str, top: int = 20)
         ranked.write.mode("overwrite").parquet(path)
         paths.append(path)
     return spark.read.parquet(*paths)
+
+
+def mlp_high_salary(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Perceptron with hidden layers 64 and 32, stopped early on a 10% validation share of training rows."""
+    d = classification_design(spark, data_dir)
+    train_all = d.where(~F.col("is_test"))
+    split = FE.holdout_split(train_all.select(*KEYS), KEYS, 0.1, seed).select(*KEYS, F.col("is_test").alias("_val"))
+    train_all = train_all.join(split, KEYS)
+    width = len(train_all.first()["features"])
+    model = M.fit_perceptron_early_stopping(train_all.where(~F.col("_val")), train_all.where(F.col("_val")),
+                                            "label", [width, 64, 32, 2], seed=seed)
+    scored = model.transform(d.where(F.col("is_test"))).select(*KEYS, vector_to_array("probability")[1]
+                                                               .alias("probability"))
+    return scored.withColumn("prediction", (F.col("probability") >= 0.5).cast("int"))

@@ -98,3 +98,10 @@ def test_feature_importance_tops_and_names(spark, small_dir):
         assert (part["importance"].diff().dropna() <= 1e-12).all()
         assert {"years_experience", "experience_level_ord"} & set(part["feature"].head(3))
         assert part["importance"].sum() <= 1.0 + 1e-9
+
+
+def test_perceptron_stops_early_and_scores(spark, small_dir):
+    got = MD.mlp_high_salary(spark, small_dir)
+    assert got.count() == MD.stratified_holdout_split(spark, small_dir).where(F.col("is_test")).count()
+    assert MD.model_scores(spark, small_dir, got).first()["auc"] >= 0.88
+    assert got.where((F.col("prediction") == 1) != (F.col("probability") >= 0.5)).count() == 0
