@@ -2,16 +2,16 @@ from hirelens.plans import cleaning
 from tests.compare import assert_frames_match, duck
 
 
-def test_validate_matches_reference(spark, sf_dir):
+def test_validate_matches_duckdb_sql(spark, sf_dir):
     expected = duck(sf_dir).sql(cleaning.VALIDATE_FEED_ROWS_SQL).df()
     assert_frames_match(cleaning.validate_feed_rows(spark, sf_dir), expected, ["source_file", "row_ord"])
 
 
-def test_cleaned_sources_match_reference(spark, sf_dir):
+def test_cleaned_sources_match_duckdb_sql(spark, sf_dir):
     expected = duck(sf_dir).sql(cleaning.CLEAN_SOURCE_FEED_SQL).df()
     assert_frames_match(cleaning.clean_source_feed(spark, sf_dir), expected, ["source_file", "row_ord"])
 
 
-def test_merged_matches_reference(spark, sf_dir):
+def test_merged_matches_duckdb_sql(spark, sf_dir):
     expected = duck(sf_dir).sql(cleaning.MERGE_CLEANED_SOURCES_SQL).df()
     assert_frames_match(cleaning.merge_cleaned_sources(spark, sf_dir), expected, ["source_file", "row_ord"])

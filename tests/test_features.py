@@ -22,6 +22,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,keys", CASES)
-def test_features_match_reference(spark, sf_dir, name, keys):
+def test_features_match_duckdb_sql(spark, sf_dir, name, keys):
     expected = duck(sf_dir).sql(getattr(features, name.upper() + "_SQL")).df()
     assert_frames_match(getattr(features, name)(spark, sf_dir), expected, keys, rel=1e-7, abs_=1e-6)

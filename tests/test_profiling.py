@@ -34,7 +34,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,keys", CASES)
-def test_profile_matches_reference(spark, sf_dir, name, keys):
+def test_profile_matches_duckdb_sql(spark, sf_dir, name, keys):
     sql = getattr(profiling, name.upper() + "_SQL")
     expected = duck(sf_dir).sql(sql).df()
     got = getattr(profiling, name)(spark, sf_dir)

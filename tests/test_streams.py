@@ -19,7 +19,7 @@ KEYS = {
 
 
 @pytest.mark.parametrize("name", sorted(KEYS))
-def test_streams_match_reference(spark, small_dir, name):
+def test_streams_match_duckdb_sql(spark, small_dir, name):
     expected = duck(small_dir).sql(getattr(streams, name.upper() + "_SQL")).df()
     assert_frames_match(getattr(streams, name)(spark, small_dir), expected, KEYS[name])
 
