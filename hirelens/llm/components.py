@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
                              F.struct(F.col(b).alias("id"), F.col(a).alias("other"))))
     edges = materialize(links.where(F.col(a) != F.col(b)).select(ends.alias("end")).select("end.*").distinct(), "links")
     labels = materialize(edges.groupBy("id").agg(F.least("id", F.min("other")).alias("component")), "labels")
-    total = lambda t: t.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
+    total = lambda t: t.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
     before, now = None, total(labels)
     while now != before:
         seen = edges.join(labels.select(F.col("id").alias("other"), "component"), "other").select("id", "component")

@@ -103,7 +103,7 @@ def block_features(blocks: list[tuple[str, int, int, bool, bool]]) -> list[tuple
 
 def labelled_pages() -> Iterator[str]:
     """Small made-up pages to train on, in which main text says "main" and all else says "other"."""
-    says = lambda word, n: " ".join([word] * n)
+    says = lambda word, n: " ".join([word] * n)
     menu = "".join(f'<li><a href="/{i}">other</a></li>' for i in range(4))
     asides = [f"<nav><ul>{menu}</ul></nav>", f"<header><p>{says('other', 5)}</p></header>", f'<div class="ad">{says("other", 9)}</div>',
               f'<div id="comments"><p>{says("other", 30)}</p><p>{says("other", 2)}</p></div>', f"<aside>{says('other', 25)}</aside>",

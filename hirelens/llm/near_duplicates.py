@@ -9,6 +9,7 @@ them, with its nearest neighbours in the order. Every link is confirmed on the f
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -28,8 +29,9 @@ TREES = 20
 LEVELS = 8
 #: Levels that two documents must share to be compared.
 LEAST_SHARED = 4
-#: Neighbours in an order that a document is compared with, of those not yet in its component.
-NEIGHBOURS = 16
+#: Neighbours in an order that a document is compared with, of those not yet in its component. Most
+#: members of a large group join it in the first round, so few are left for the wider second one.
+NEIGHBOURS = (1, 8)
 #: Shingles whose signature values are computed at once.
 BLOCK = 4096
 
@@ -89,8 +91,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
     return common.where(100 * F.col("common") >= percent * (F.col("n") + F.col("m") - F.col("common"))).select("a", "b")
 
 
-def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of near rows in the order of (tree, key) that share enough levels but no component.
+def _neighbours(batches: Iterator[pd.DataFrame], reach: int) -> Iterator[pd.DataFrame]:
+    """Pairs of rows at most ``reach`` apart, by (tree, key), that share enough levels but no component.
 
     The first and last rows come out too, with themselves as partner, for the seams between tasks.
     """
@@ -100,19 +102,30 @@ def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         rows = pd.concat([tail, rows[columns]], ignore_index=True)
         tree, key, doc, component = (rows[c].to_numpy(np.int64) for c in columns)
-        for back in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
+        for back in range(1, min(reach, len(rows) - 1) + 1):
             near = (tree[back:] == tree[:-back]) & (component[back:] != component[:-back]) & (
                 (key[back:] ^ key[:-back]) >> 8 * (LEVELS - LEAST_SHARED) == 0)
             near[:max(0, len(tail) - back)] = False
             if near.any():
                 yield rows[back:][near].assign(b=doc[:-back][near])
         if first:
-            yield rows[:NEIGHBOURS].assign(b=doc[:NEIGHBOURS])
+            yield rows[:reach].assign(b=doc[:reach])
             first = False
-        tail = rows[-NEIGHBOURS:]
+        tail = rows[-reach:]
     yield tail.assign(b=tail["a"])
 
 
+def _near_pairs(places: DataFrame, linked: DataFrame, reach: int) -> DataFrame:
+    """Distinct pairs (a, b) of near documents in any tree that aren't in one component yet."""
+    placed = places.select("tree", "key", "a").join(linked.withColumnRenamed("id", "a"), "a", "left").select(
+        F.col("tree").cast("long"), "key", "a", F.coalesce("component", "a").alias("component"))
+    order, schema = ["tree", "key", "a"], "tree long, key long, a long, component long, b long"
+    find = lambda rows: rows.sortWithinPartitions(*order).mapInPandas(partial(_neighbours, reach=reach), schema)
+    near = materialize(find(placed.repartitionByRange(*order)), "neighbours")
+    seams = find(near.where("a = b").drop("b").distinct().repartition(1))
+    return near.union(seams).where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Group the documents of (doc_id, text) whose shingle sets are ``percent`` similar (Jaccard) or more.
 
@@ -128,19 +141,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     places = distinct.select("a", F.posexplode("keys").alias("tree", "key")).select("a", "tree", "key", region)
     shared = places.groupBy("tree", "region").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1")
     crowded = materialize(places.join(shared.drop("n"), ["tree", "region"]), "crowded")
-    firsts = materialize(crowded.where("a != b").select("a", "b").distinct(), "pairs")
-    links = materialize(_confirmed(firsts, docs, shingle_words, percent), "links")
-
-    known = connected_components(links)
-    placed = crowded.select("tree", "key", "a").join(known.withColumnRenamed("id", "a"), "a", "left").select(
-        F.col("tree").cast("long"), "key", "a", F.coalesce("component", "a").alias("component"))
-    schema = "tree long, key long, a long, component long, b long"
-    near = materialize(placed.repartitionByRange("tree", "key", "a").sortWithinPartitions("tree", "key", "a").mapInPandas(
-        _neighbours, schema), "neighbours")
-    seams = near.where("a = b").drop("b").distinct().repartition(1).sortWithinPartitions("tree", "key", "a").mapInPandas(_neighbours, schema)
-    more = near.union(seams).where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(
-        firsts, ["a", "b"], "left_anti")
-    linked = connected_components(links.union(_confirmed(materialize(more, "pairs"), docs, shingle_words, percent)))
+    tried = materialize(crowded.where("a != b").select("a", "b").distinct(), "pairs")
+    links = materialize(_confirmed(tried, docs, shingle_words, percent), "links")
+
+    linked = connected_components(links)
+    for reach in NEIGHBOURS:
+        near = materialize(_near_pairs(crowded, linked, reach).join(tried, ["a", "b"], "left_anti"), "pairs")
+        links = links.union(materialize(_confirmed(near, docs, shingle_words, percent), "links"))
+        linked, tried = connected_components(links), tried.union(near)
 
     group = distinct.join(linked, F.col("a") == F.col("id"), "left").select("digest", F.coalesce("component", "a").alias("component_id"))
     found = signed.drop("keys").join(group, "digest", "left").select(

@@ -152,8 +152,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, partitio
         return table.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).alias(name))
 
     sizes = F.broadcast(blocks(filed, "row_blocks").join(blocks(sent, "query_blocks"), "part"))
-    own = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).alias(n[:-1])
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1)).alias(n[:-1])
+    own = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).alias(n[:-1])
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1)).alias(n[:-1])
     key = ["part", "row_block", "query_block"]
     left = sent.join(sizes, "part").select("vec_id", "vector", "part", own("query_blocks"), every("row_blocks"))
     right = filed.join(sizes, "part").select("vec_id", "vector", "part", own("row_blocks"), every("query_blocks"))

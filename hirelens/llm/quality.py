@@ -34,7 +34,7 @@ def _repeated_words(words: Column) -> Column:
     def counted(high: Column) -> Column:
         keys = F.transform(F.slice(words, 1, F.size(words) - 2), lambda word, i: F.xxhash64(
             word, F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND(high).bitwiseOR(i.cast("long")))
-        same = lambda a, b: a.bitwiseXOR(b).bitwiseAND(high) == 0
+        same = lambda a, b: a.bitwiseXOR(b).bitwiseAND(high) == 0
         repeated = let(F.sort_array(keys), lambda k: F.filter(
             k, lambda x, i: same(x, F.get(k, i + 1)) | same(x, F.get(k, i - 1))))
         positions = F.transform(repeated, lambda x: x.bitwiseAND(F.bitwise_not(high)))
@@ -54,7 +54,7 @@ def _with_ngrams(rows: DataFrame) -> DataFrame:
     """One row per word instead of ``words``: the buckets of the word and of its pair with the next."""
     pairs = F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))).alias("next"))
     each = rows.withColumn("pair", F.explode_outer(pairs)).drop("words")
-    bucket = lambda *c: F.pmod(F.xxhash64(*c), F.lit(BUCKETS)).cast("int")
+    bucket = lambda *c: F.pmod(F.xxhash64(*c), F.lit(BUCKETS)).cast("int")
     return each.select("*", F.when(F.col("pair").isNotNull(), bucket("pair.word")).alias("word_bucket"),
                        F.when(F.col("pair").isNotNull(), bucket("pair.word", F.coalesce("pair.next", F.lit("")))).alias("pair_bucket")).drop("pair")
 

@@ -27,7 +27,7 @@ def test_main_text(spark, tree):
 
 
 def test_captures_are_judged_by_the_entries_of_their_time(spark):
-    day = lambda d: datetime(2024, 1, d)
+    day = lambda d: datetime(2024, 1, d)
     # Made-up lists and captures.
     entries = spark.createDataFrame([
         ("spam", "bad.example", True, day(5)), ("spam", "bad.example", False, day(10)), ("spam", "bad.example", True, day(20)),

@@ -15,7 +15,7 @@ def kept_words(texts, window):
 def test_repeats_match_brute_force(spark):
     draw = random.Random(2)
     passage = " ".join(str(draw.randrange(900)) for _ in range(60))
-    some = lambda n, v=900: " ".join(str(draw.randrange(v)) for _ in range(n))
+    some = lambda n, v=900: " ".join(str(draw.randrange(v)) for _ in range(n))
     texts = [None, "", "x " * 90, "x " * 70 + some(30), some(40) + "\n" + passage + "\n\n" + some(40), passage + " " + some(20), some(200, 2),
              some(300), passage.replace(" ", "  ", 3), some(34), *[some(80)] * 2, passage + " " + passage]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n_words int")
