@@ -76,16 +76,19 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(sign, "doc_id long, n_shingles long, digest binary, keys array<long>")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+def _shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """The full shingle sets (doc_id, shingles) of the documents named by ``ids``."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             yield pd.DataFrame({"doc_id": rows["doc_id"], "shingles": [shingle_set(t, words).view(np.int64) for t in rows["text"]]})
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = materialize(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInPandas(
-        sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "shingles")
-    both = pairs.join(full.toDF("a", "left"), "a").join(full.toDF("b", "right"), "b")
+    wanted = docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi")
+    return wanted.mapInPandas(sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
+    both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     common = both.select("a", "b", F.size("left").alias("n"), F.size("right").alias("m"),
                          F.size(F.array_intersect("left", "right")).alias("common"))
     return common.where(100 * F.col("common") >= percent * (F.col("n") + F.col("m") - F.col("common"))).select("a", "b")
@@ -141,13 +144,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     places = distinct.select("a", F.posexplode("keys").alias("tree", "key")).select("a", "tree", "key", region)
     shared = places.groupBy("tree", "region").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1")
     crowded = materialize(places.join(shared.drop("n"), ["tree", "region"]), "crowded")
+    sets = materialize(_shingle_sets(docs, crowded.select(F.col("a").alias("doc_id")).distinct(), shingle_words), "shingles")
     tried = materialize(crowded.where("a != b").select("a", "b").distinct(), "pairs")
-    links = materialize(_confirmed(tried, docs, shingle_words, percent), "links")
+    links = materialize(_confirmed(tried, sets, percent), "links")
 
     linked = connected_components(links)
     for reach in NEIGHBOURS:
         near = materialize(_near_pairs(crowded, linked, reach).join(tried, ["a", "b"], "left_anti"), "pairs")
-        links = links.union(materialize(_confirmed(near, docs, shingle_words, percent), "links"))
+        links = links.union(materialize(_confirmed(near, sets, percent), "links"))
         linked, tried = connected_components(links), tried.union(near)
 
     group = distinct.join(linked, F.col("a") == F.col("id"), "left").select("digest", F.coalesce("component", "a").alias("component_id"))
