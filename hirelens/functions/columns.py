@@ -47,11 +47,8 @@ def parse_number(c, stripped: bool = False) -> Column:
 
 
 def _parse_ts(s: Column) -> Column:
-    return F.when(
-        s.rlike(DATE_PATTERN),
-        F.coalesce(F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss")),
-                   F.try_to_timestamp(s, F.lit("yyyy-MM-dd"))),
-    ).cast("timestamp_ntz")
+    # Straight to a time without zone: going through the session's zone would shift times that it skips.
+    return F.when(s.rlike(DATE_PATTERN), s.try_cast("timestamp_ntz"))
 
 
 def date_fails(c, stripped: bool = False) -> Column:

@@ -19,8 +19,8 @@ def _attach(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
     """Join a one-row-per-group statistics table onto the rows of ``df``."""
     by = list(by)
     if not by:
-        stats = stats.withColumn("_k", F.lit(0))
-        return df.withColumn("_k", F.lit(0)).join(stats, "_k", "left").drop("_k")
+        # One row, so broadcasting it is safe at any size.
+        return df.join(F.broadcast(stats), F.lit(True), "left")
     renamed = stats.select(*[F.col(c).alias(f"_by_{c}") for c in by],
                            *[c for c in stats.columns if c not in by])
     cond = [df[c].eqNullSafe(renamed[f"_by_{c}"]) for c in by]
@@ -78,18 +78,15 @@ def impute(df: DataFrame, medians: Sequence[str] = (), modes: Sequence[str] = ()
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the first row per key by ``order``; rows with any null key are all kept.
 
-    ``row_number() == 1`` lets Spark insert a partial group limit before the
-    shuffle, so repeated keys are thinned map-side.
+    Rows without a full key are told apart by ``order``, which must be unique, so one pass and one
+    shuffle serve both kinds. ``row_number() == 1`` lets Spark thin repeated keys before the shuffle.
     """
-    keys = list(keys)
-    has_null = F.lit(False)
+    incomplete = F.lit(False)
     for k in keys:
-        has_null = has_null | F.col(k).isNull()
-    w = Window.partitionBy(*keys).orderBy(*[F.col(o).asc() for o in order])
-    keyed = (df.where(~has_null)
-               .withColumn("_rn", F.row_number().over(w))
-               .where(F.col("_rn") == 1).drop("_rn"))
-    return keyed.unionByName(df.where(has_null))
+        incomplete = incomplete | F.col(k).isNull()
+    own = [F.when(incomplete, F.col(o)) for o in order]
+    first = Window.partitionBy(*keys, *own).orderBy(*[F.col(o).asc() for o in order])
+    return df.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def iqr_fences(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), whisker: float = 1.5) -> DataFrame:

@@ -154,6 +154,7 @@ def kde_curve(df: DataFrame, col: str, points: int = 200, bins: int = 40) -> Dat
     Bandwidth ``std * n^(-1/5)`` (Scott's rule); ``scaled`` multiplies the
     density by ``n`` and the histogram bin width. Values are first counted per
     distinct value, then each distinct value adds its kernel at every point.
+    Without spread there is no bandwidth, and the densities are null.
     """
     vals = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
     st = vals.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"),
@@ -166,10 +167,10 @@ def kde_curve(df: DataFrame, col: str, points: int = 200, bins: int = 40) -> Dat
                                                   F.first("h").alias("h")), [])
     contrib = joined.select("c", "v", "h", F.explode("g").alias("p")).select(
         F.col("p.point").alias("point"), F.col("p.x").alias("x"),
-        (F.col("c") * F.exp(-F.pow(F.col("p.x") - F.col("v"), 2) / (2 * F.col("h") * F.col("h")))).alias("k"))
+        (F.col("c") * F.exp(F.try_divide(-F.pow(F.col("p.x") - F.col("v"), 2), 2 * F.col("h") * F.col("h")))).alias("k"))
     sums = contrib.groupBy("point", "x").agg(F.sum("k").alias("k"))
     out = _attach(sums, st, [])
-    density = F.col("k") / (F.col("n") * F.col("h") * F.lit((2 * 3.141592653589793) ** 0.5))
+    density = F.try_divide("k", F.col("n") * F.col("h") * F.lit((2 * 3.141592653589793) ** 0.5))
     w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     return out.select(F.col("point").cast("int"), "x", density.alias("density"),
                       (density * F.col("n") * w).alias("scaled"))

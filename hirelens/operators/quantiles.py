@@ -35,9 +35,12 @@ def _join_cond(left: DataFrame, right: DataFrame, by: Sequence[str]):
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
-                    by: Sequence[str] = (), accuracy: int = 10_000) -> DataFrame:
+                    by: Sequence[str] = (), accuracy: int = 10_000, bounded_groups: bool = False) -> DataFrame:
     """Interpolated quantiles of ``value`` per group.
 
+    ``bounded_groups`` tells that the number of groups doesn't grow with the data, so that their
+    brackets can be broadcast.
+
     Returns one row per group of ``by`` (null keys form their own group) that
     has at least one non-null value, with ``_n`` (the non-null count) and one
     double column per entry of ``probs`` (name -> probability in [0, 1]). The
@@ -46,7 +49,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
     by = list(by)
     constant_key = not by
     if constant_key:
-        # A constant key keeps every step an equi-join, even for one global group.
+        # One global group gets a constant key.
         df = df.withColumn("_g", F.lit(0))
         by = ["_g"]
     names = list(probs)
@@ -80,7 +83,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
     )
 
     # Pass 2: rows below a bracket collapse to one sentinel (kind 0); rows inside keep their value.
-    br = brackets.alias("br")
+    # One global group has one bracket row; broadcasting it keeps the rows where they are.
+    br = (F.broadcast(brackets) if constant_key or bounded_groups else brackets).alias("br")
     joined = base.alias("b").join(br, _join_cond(base.alias("b"), br, by))
     tagged = joined.select(
         *[F.col(f"br.{c}").alias(c) for c in by],
@@ -137,4 +141,4 @@ def quantiles_of_columns(df: DataFrame, columns: Sequence[str], probs: Mapping[s
     long = df.select(*by, F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns
     ])).alias("_kv")).select(*by, "_kv.feature", "_kv.value")
-    return exact_quantiles(long, "value", probs, by=[*by, "feature"], accuracy=accuracy)
+    return exact_quantiles(long, "value", probs, by=[*by, "feature"], accuracy=accuracy, bounded_groups=not by)

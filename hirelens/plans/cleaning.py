@@ -149,10 +149,12 @@ def clean_source(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
 
 
 def merge_sources(cleaned: list[DataFrame]) -> DataFrame:
-    """Union cleaned sources by name and keep the first row per (job_id, source_file)."""
-    merged = union_by_name(cleaned)
-    merged = keep_first(merged, ["job_id", "source_file"], ["source_file", "row_ord"])
-    return merged.select(*P.CLEAN_COLUMNS)
+    """Union cleaned sources by name.
+
+    Each source holds one row per job_id already and names itself in source_file, so no row of the
+    union repeats a (job_id, source_file).
+    """
+    return union_by_name(cleaned).select(*P.CLEAN_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

@@ -204,7 +204,7 @@ def file_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     g = f.groupBy("source_file", "file_name").agg(
         F.count(F.lit(1)).alias("lines"), F.min("ingested_at").alias("first_arrival"),
         F.max("ingested_at").alias("last_arrival"))
-    day = F.to_date(F.regexp_extract("file_name", r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1), "yyyy-MM-dd")
+    day = F.regexp_extract("file_name", r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).try_cast("date")
     g = g.withColumn("file_day", day)
     lag = F.timestamp_diff("MICROSECOND", F.col("file_day").cast("timestamp_ntz"), F.col("first_arrival")) / F.lit(3.6e9)
     return g.select("source_file", "file_name", "file_day", F.col("lines").cast("bigint"), "first_arrival",

@@ -15,3 +15,22 @@ def test_cleaned_sources_match_duckdb_sql(spark, sf_dir):
 def test_merged_matches_duckdb_sql(spark, sf_dir):
     expected = duck(sf_dir).sql(cleaning.MERGE_CLEANED_SOURCES_SQL).df()
     assert_frames_match(cleaning.merge_cleaned_sources(spark, sf_dir), expected, ["source_file", "row_ord"])
+
+
+def test_dates_ignore_the_session_time_zone(spark):
+    from hirelens.functions.columns import date_fails, parse_timestamp
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 doesn't exist in New York on this day.
+        texts = spark.createDataFrame([("2024-03-10 02:30:00",), ("2024-03-10",), ("2025-02-30",)], "t string")
+        rows = texts.select(parse_timestamp("t").cast("string").alias("t"), date_fails("t").alias("bad")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [tuple(r) for r in rows] == [("2024-03-10 02:30:00", False), ("2024-03-10 00:00:00", False), (None, True)]
+
+
+def test_keep_first_keeps_every_row_without_a_key(spark):
+    from hirelens.operators.clean import keep_first
+    rows = spark.createDataFrame([("x", 3), ("x", 1), (None, 2), (None, 4), ("y", 5)], "k string, o long")
+    assert sorted(r.o for r in keep_first(rows, ["k"], ["o"]).collect()) == [1, 2, 4, 5]
