@@ -1,24 +1,34 @@
 """Global running sums and ranks without a single-task window.
 
 A window with no partition sorts the whole table in one task. Here the order
-key is cut into equal-width ranges between its minimum and maximum (two
+key is cut into ranges of like size at its approximate quantiles (a few hundred
 numbers reach the driver), each range is summed, the small table of range
 totals gives each range its offset, and the running sum is finished with a
-window inside each range only. Every step runs in parallel; an uneven key
-only makes some ranges larger, never the result different.
+window inside each range only. Every step runs in parallel, also where most
+keys lie close together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _key_range(df: DataFrame, order: str):
-    row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
-    return (row["lo"], row["hi"]) if row is not None else (None, None)
+def even_ranges(df: DataFrame, order: str, buckets: int = 256, name: str = "range") -> DataFrame:
+    """Number each row's range of the numeric key ``order``; ranges rise with the key and hold like shares of the rows.
+
+    Equal keys always share a range, so a key that repeats often makes its range larger.
+    """
+    shares = [i / buckets for i in range(1, buckets)]
+    cuts = df.agg(F.percentile_approx(order, shares, 20 * buckets)).first()[0] if shares else None
+    inner = sorted({float(c) for c in cuts or []})
+    if not inner:
+        return df.withColumn(name, F.lit(0))
+    ranges = Bucketizer(splits=[-float("inf"), *inner, float("inf")], inputCol=order, outputCol=name, handleInvalid="keep")
+    return ranges.transform(df).withColumn(name, F.col(name).cast("int"))
 
 
 def global_running_sum(df: DataFrame, order: str, sums: dict[str, object], by: Sequence[str] = (),
@@ -28,20 +38,12 @@ def global_running_sum(df: DataFrame, order: str, sums: dict[str, object], by: S
     ``order`` must be a numeric column, unique within a group together with
     ``tiebreak`` (ties of ``order`` always share a range). ``sums`` maps
     output names to columns (or names) to add up; each output includes the
-    current row. Only the key's minimum and maximum reach the driver.
+    current row.
     """
     by = list(by)
-    lo, hi = _key_range(df, order)
-    if lo is None or hi is None or hi == lo or buckets <= 1:
-        bucket = F.lit(0)
-    else:
-        # Equal-width ranges of the key: monotone in the key and O(1) per row.
-        width = (float(hi) - float(lo)) / buckets
-        raw = F.floor((F.col(order).cast("double") - F.lit(float(lo))) / F.lit(width))
-        bucket = F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1))
     names = list(sums)
     exprs = {n: (F.col(v) if isinstance(v, str) else v) for n, v in sums.items()}
-    tagged = df.withColumn("_bucket", bucket.cast("int")).withColumns({f"_v_{n}": exprs[n] for n in names})
+    tagged = even_ranges(df, order, buckets, "_bucket").withColumns({f"_v_{n}": exprs[n] for n in names})
     totals = tagged.groupBy(*by, "_bucket").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
     wt = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, "_bucket", *[F.coalesce(F.sum(f"_t_{n}").over(wt), F.lit(0)).alias(f"_o_{n}")
