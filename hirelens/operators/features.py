@@ -16,9 +16,6 @@ from hirelens.operators.clean import _attach, median_fills
 from hirelens.operators.quantiles import exact_quantiles
 from hirelens.operators.ranks import global_rank
 
-# Largest category vocabulary a one-hot encoder accepts; it is model state.
-MAX_CATEGORIES = 100_000
-
 
 def build_features(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], keys: Sequence[str],
                    label: str, unknown: str = "Unknown") -> DataFrame:
@@ -96,29 +93,25 @@ def contiguous_folds(df: DataFrame, order: str, k: int = 5, by: Sequence[str] =
     return ranked.withColumn(name, fold.cast("int")).drop("_r", "_n")
 
 
+def vocabulary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row with the sorted distinct values of each categorical column: the one-hot vocabulary."""
+    return df.agg(*[F.array_sort(F.collect_set(F.col(c).cast("string"))).alias(f"_all_{c}") for c in cols])
+
+
 def categories(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
-    """The sorted distinct values of each categorical column: the one-hot vocabulary (model state)."""
-    long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("f"), F.col(c).cast("string").alias("v"))
-                                         for c in cols])).alias("kv")).select("kv.f", "kv.v").where(F.col("v").isNotNull())
-    rows = long.distinct().limit(MAX_CATEGORIES + 1).collect()
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories; one-hot encoding is not suitable")
-    vocab: dict[str, list[str]] = {c: [] for c in cols}
-    for r in rows:
-        vocab[r["f"]].append(r["v"])
-    return {c: sorted(v) for c, v in vocab.items()}
-
-
-def one_hot_long(df: DataFrame, keys: Sequence[str], vocab: dict[str, list[str]]) -> DataFrame:
+    """The vocabulary as lists. It is as wide as the encoded design, which every model holds as well."""
+    return dict(zip(cols, vocabulary(df, cols).first(), strict=True))
+
+
+def one_hot_long(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """One row per (row, feature, category): ``feature_name`` and a 0/1 ``indicator``."""
     def indicator(c):
         return lambda v: F.struct(F.concat(F.lit(c + "_"), v).alias("feature_name"),
                                   F.when(F.col(c) == v, 1).otherwise(0).alias("indicator"))
 
-    parts = [F.transform(F.array(*[F.lit(v) for v in values]), indicator(c)) for c, values in vocab.items() if values]
-    flat = F.flatten(F.array(*parts)) if parts else F.array()
-    return df.select(*keys, F.explode(flat).alias("oh")).select(*keys, "oh.feature_name",
-                                                                F.col("oh.indicator").cast("int").alias("indicator"))
+    flat = F.flatten(F.array(*[F.transform(f"_all_{c}", indicator(c)) for c in cols]))
+    return _attach(df, vocabulary(df, cols), []).select(*keys, F.explode(flat).alias("oh")).select(
+        *keys, "oh.feature_name", F.col("oh.indicator").cast("int").alias("indicator"))
 
 
 def feature_names(numeric: Sequence[str], vocab: dict[str, list[str]]) -> list[str]:

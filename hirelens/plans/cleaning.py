@@ -17,13 +17,10 @@ from hirelens import presets as P
 from hirelens.functions import columns as C
 from hirelens.operators.clean import cap_outliers_iqr, impute, keep_first, union_by_name
 from hirelens.operators.quantiles import exact_quantiles, quantiles_of_columns
-from hirelens.session import materialize, scratch_path, shared_dir
-from hirelens.sources.feeds import FEED_TABLES, read_feed, read_ordinal_codes
+from hirelens.session import materialize, scratch_path
+from hirelens.sources.feeds import FEED_SCHEMAS, FEED_TABLES, read_feed, read_ordinal_codes
 from hirelens.sources.sinks import write_json_document, write_table
 
-# Largest code table that is turned into a literal map expression.
-MAX_CODE_ROWS = 10_000
-
 VALIDATED_COLUMNS = ["salary_usd", "salary_local", "years_experience", "remote_ratio",
                      "job_description_length", "benefits_score", "posting_date", "application_deadline"]
 
@@ -75,32 +72,27 @@ def failure_counts(validated: DataFrame) -> DataFrame:
                      .groupBy("source_file", "column").agg(F.count(F.lit(1)).alias("failures")))
 
 
-def _code_map(spark: SparkSession, data_dir: str, code_set: str):
-    """Literal map from clean code to ordinal, built from the (fixed, tiny) code table."""
-    rows = (read_ordinal_codes(spark, data_dir).where(F.col("code_set") == code_set)
-            .select("code", "ordinal").limit(MAX_CODE_ROWS + 1).collect())
-    if len(rows) > MAX_CODE_ROWS:
-        raise ValueError(f"ordinal code table for {code_set} exceeds {MAX_CODE_ROWS} rows")
-    if not rows:
-        return F.create_map().cast("map<string,bigint>")
-    pairs = []
-    for r in rows:
-        pairs += [F.lit(r["code"]), F.lit(int(r["ordinal"]))]
-    return F.create_map(*pairs)
+def add_ordinal(rows: DataFrame, codes: DataFrame, column: str) -> DataFrame:
+    """Add ``<column>_ord``, the ordinal of the column's code in its code set; null for unknown codes."""
+    known = codes.where(F.col("code_set") == column).groupBy(F.col("code").alias("_code")).agg(
+        F.min("ordinal").cast("double").alias(f"{column}_ord"))
+    return rows.join(known, F.col(column) == F.col("_code"), "left").drop("_code")
 
 
 def derive_source(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    """Parsed, derived and stripped rows of one source, before imputation."""
+    """Parsed, derived and stripped rows of one source, before imputation.
+
+    ``invalid_columns`` and ``quarantined`` come along, and quarantined lines keep their raw fields
+    as one JSON text in ``raw_line``.
+    """
     lines = parse_feed_lines(read_feed(spark, data_dir, source), source)
-    level_map = _code_map(spark, data_dir, "experience_level")
-    edu_map = _code_map(spark, data_dir, "education_required")
+    codes = read_ordinal_codes(spark, data_dir)
     salary = F.col("salary_usd_parsed")
     local = F.col("salary_local_parsed") if source != "a" else salary
     level = C.normalize_code("experience_level")
-    education = C.strip_text("education_required")
     texts = {c: C.strip_text(c) for c in P.TEXT_COLUMNS}
     texts["experience_level"] = level
-    return lines.select(
+    derived = lines.select(
         F.lit(source).alias("source_file"),
         F.col("row_ord"),
         F.col("job_id"),
@@ -126,22 +118,21 @@ def derive_source(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
         C.days_between("posting_date_parsed", "application_deadline_parsed").alias("days_to_deadline"),
         C.list_count("required_skills").alias("skills_count"),
         C.normalized_equals("company_location", "employee_residence").alias("home_country_match"),
-        F.try_element_at(level_map, level).cast("double").alias("experience_level_ord"),
-        F.try_element_at(edu_map, education).cast("double").alias("education_required_ord"),
+        "invalid_columns", "quarantined",
+        F.when(F.col("quarantined"), F.to_json(F.struct(*FEED_SCHEMAS[source].names))).alias("raw_line"),
     )
+    return add_ordinal(add_ordinal(derived, codes, "experience_level"), codes, "education_required")
 
 
-def clean_source(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    """The whole cleaning chain of one source: derive, impute, keep first, cap, format dates.
+def clean_source(derived: DataFrame) -> DataFrame:
+    """Clean the derived rows of one source: impute, keep first, cap, format dates.
 
-    Statistics (medians, modes, quartiles) are computed over this source only.
+    Statistics (medians, modes, quartiles) are computed over this source only, in several passes, so
+    ``derived`` should be a written table.
     """
-    shared_dir(spark)
-    # Parsing is the expensive, regex-heavy step: do it once and cut the lineage
-    # so the statistics passes below re-read parsed rows, not raw text.
-    derived = materialize(derive_source(spark, data_dir, source), f"parsed_{source}")
-    filled = impute(derived, medians=P.IMPUTED_NUMBERS, modes=list(P.TEXT_COLUMNS))
-    first = materialize(keep_first(filled, ["job_id"], ["row_ord"]), f"deduplicated_{source}")
+    filled = impute(derived.drop("invalid_columns", "quarantined", "raw_line"),
+                    medians=P.IMPUTED_NUMBERS, modes=list(P.TEXT_COLUMNS))
+    first = materialize(keep_first(filled, ["job_id"], ["row_ord"]), "deduplicated")
     capped = cap_outliers_iqr(first, P.CAPPED_COLUMNS)
     out = capped.withColumn("posting_date", C.format_date("posting_ts")) \
                 .withColumn("application_deadline", C.format_date("deadline_ts"))
@@ -158,31 +149,40 @@ def merge_sources(cleaned: list[DataFrame]) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Written tables, once per session and data folder.
+# Written tables, once per session and set of landed files.
 
 _LOCK = threading.RLock()
-_WRITTEN: dict[tuple[str, str], dict[str, str]] = {}
+_WRITTEN: dict[tuple[str, str, int], dict[str, str]] = {}
+
+
+def _landed_files(spark: SparkSession, data_dir: str) -> int:
+    """A number that stands for the feeds' present files, so that newly landed ones are noticed."""
+    return hash(frozenset(f for s in P.SOURCES for f in read_feed(spark, data_dir, s).inputFiles()))
 
 
 def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, str]:
     """Run the cleaning job and write its tables; returns their paths.
 
-    Tables: ``cleaned_a``, ``cleaned_b``, ``merged``, ``quarantine`` and
-    ``failures`` (Parquet) and ``summary`` (one JSON document).
+    Tables: ``cleaned_a``, ``cleaned_b``, ``merged``, ``quarantine`` (failing lines with their raw
+    fields) and ``failures`` (Parquet) and ``summary`` (one JSON document). Later queries of the
+    session read these tables until more files land in the data folder.
     """
-    key = (spark.sparkContext.applicationId, data_dir)
     with _LOCK:
+        key = (spark.sparkContext.applicationId, data_dir, _landed_files(spark, data_dir))
         if out_dir is None and key in _WRITTEN:
             return _WRITTEN[key]
         base = out_dir or scratch_path(spark, "cleaning")
         paths = {}
+        # Parsing is the expensive, regex-heavy step. It is done once, and all passes below read its result.
+        derived = {s: materialize(derive_source(spark, data_dir, s), f"parsed_{s}") for s in P.SOURCES}
         for source in P.SOURCES:
-            paths[f"cleaned_{source}"] = write_table(clean_source(spark, data_dir, source), f"{base}/cleaned_{source}")
+            paths[f"cleaned_{source}"] = write_table(clean_source(derived[source]), f"{base}/cleaned_{source}")
         cleaned = [spark.read.parquet(paths[f"cleaned_{s}"]) for s in P.SOURCES]
         paths["merged"] = write_table(merge_sources(cleaned), f"{base}/merged")
-        validated = validate_feed_rows(spark, data_dir)
-        paths["quarantine"] = write_table(validated.where("quarantined"), f"{base}/quarantine")
-        paths["failures"] = write_table(failure_counts(validated), f"{base}/failures")
+        lines = union_by_name(list(derived.values()))
+        paths["quarantine"] = write_table(lines.where("quarantined").select(
+            "source_file", "row_ord", "job_id", "invalid_columns", "raw_line"), f"{base}/quarantine")
+        paths["failures"] = write_table(failure_counts(lines), f"{base}/failures")
         summary_rows = [r.asDict() for r in _summary(spark, paths).collect()]
         document = {
             "inputs": {s: f"{data_dir.rstrip('/')}/{FEED_TABLES[s]}.parquet" for s in P.SOURCES},
@@ -190,8 +190,7 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None = None)
             "datasets": summary_rows,
         }
         paths["summary"] = write_json_document(spark, document, f"{base}/summary")
-        if out_dir is None:
-            _WRITTEN[key] = paths
+        _WRITTEN[key] = paths
         return paths
 
 

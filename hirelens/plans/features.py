@@ -17,7 +17,7 @@ from hirelens.operators import features as FE
 from hirelens.operators import metrics as MT
 from hirelens.operators.clean import _attach
 from hirelens.operators.quantiles import exact_quantiles
-from hirelens.plans.cleaning import MERGED_POSTINGS_CTE, merged_table
+from hirelens.plans.cleaning import MERGED_POSTINGS_CTE, merged_table, run_cleaning
 from hirelens.session import materialize
 
 KEYS = ["source_file", "row_ord"]
@@ -29,8 +29,9 @@ _TABLES: dict[tuple[str, str, str], DataFrame] = {}
 
 
 def _memo(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
-    key = (spark.sparkContext.applicationId, data_dir, name)
+    """A table written once for each run of the cleaning job."""
     with _LOCK:
+        key = (spark.sparkContext.applicationId, run_cleaning(spark, data_dir)["merged"], name)
         if key not in _TABLES:
             _TABLES[key] = materialize(build(), name)
         return _TABLES[key]
@@ -81,8 +82,7 @@ def fold_assignment(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
 
 def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     f = build_feature_table(spark, data_dir)
-    vocab = FE.categories(f, P.FEATURE_CATEGORICAL)
-    return FE.one_hot_long(f, KEYS, vocab)
+    return FE.one_hot_long(f, KEYS, P.FEATURE_CATEGORICAL)
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
