@@ -48,11 +48,12 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     blocked. Repeated captures are kept, and other columns are ignored.
     """
     rows = captures.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", url_host(F.col("url")).alias("host"), "fetched_at")
-    wanted = rows.select("row", "fetched_at", F.explode(parent_hosts(F.col("host"))).alias("listed_host"))
+    wanted = rows.withColumn("part", F.explode(parent_hosts(F.col("host"))))
     intervals = validity_intervals(entries).withColumnRenamed("host", "listed_host")
-    held = (F.col("fetched_at") >= F.col("valid_from")) & (F.col("valid_until").isNull() | (F.col("fetched_at") < F.col("valid_until")))
-    found = wanted.join(intervals, "listed_host").where(held).groupBy("row").agg(F.min(F.struct(
-        -F.length("listed_host"), -F.unix_micros(F.col("valid_from").cast("timestamp")), "list_name", "listed_host", "valid_from")).alias("entry"))
-    return rows.join(found, "row", "left").select(
+    held = (F.col("part") == F.col("listed_host")) & (F.col("fetched_at") >= F.col("valid_from")) & (
+        F.col("valid_until").isNull() | (F.col("fetched_at") < F.col("valid_until")))
+    entry = F.when(F.col("listed_host").isNotNull(), F.struct(
+        -F.length("listed_host"), -F.unix_micros(F.col("valid_from").cast("timestamp")), "list_name", "listed_host", "valid_from"))
+    return wanted.join(intervals, held, "left").groupBy(*rows.columns).agg(F.min(entry).alias("entry")).select(
         "page_id", "url", "host", "fetched_at", F.col("entry").isNotNull().alias("blocked"),
         "entry.list_name", "entry.listed_host", "entry.valid_from")
