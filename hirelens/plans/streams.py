@@ -15,19 +15,21 @@ from hirelens.plans import sqltext as S
 from hirelens.session import scratch_path
 from hirelens.sources.feeds import read_feeds
 from hirelens.streaming import upsert
-from hirelens.streaming.changelog import latest_rows, run_changelog
-from hirelens.streaming.counts import daily_counts, daily_job_lines, late_lines, skill_counts
+from hirelens.streaming.changelog import latest_rows, run_batch_totals, run_changelog, summed_rows
+from hirelens.streaming.counts import (daily_counts, daily_job_lines, employer_counts, employer_job_lines, late_lines,
+                                       skill_counts)
 from hirelens.streaming.feeds import feeds_stream, run_available
 
 LATE_DAYS = 30
 DAY_KEYS = ["source_file", "posting_day", "experience_level", "job_id"]
+EMPLOYER_KEYS = ["source_file", "company_name", "job_id"]
 
 
 def run_daily_posting_counts(spark: SparkSession, data_dir: str, work: str,
                              files_per_trigger: int | None = None) -> DataFrame:
-    run_changelog(daily_job_lines(feeds_stream(spark, data_dir, files_per_trigger)),
-                  f"{work}/changes", f"{work}/checkpoint")
-    return daily_counts(latest_rows(spark, f"{work}/changes", DAY_KEYS))
+    run_batch_totals(feeds_stream(spark, data_dir, files_per_trigger), daily_job_lines,
+                     f"{work}/totals", f"{work}/checkpoint")
+    return daily_counts(summed_rows(spark, f"{work}/totals", DAY_KEYS))
 
 
 def stream_daily_posting_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +37,18 @@ def stream_daily_posting_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return run_daily_posting_counts(spark, data_dir, scratch_path(spark, "daily-posting-counts"))
 
 
+def run_employer_counts(spark: SparkSession, data_dir: str, work: str,
+                        files_per_trigger: int | None = None) -> DataFrame:
+    run_batch_totals(feeds_stream(spark, data_dir, files_per_trigger), employer_job_lines,
+                     f"{work}/totals", f"{work}/checkpoint")
+    return employer_counts(summed_rows(spark, f"{work}/totals", EMPLOYER_KEYS))
+
+
+def stream_employer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings and distinct jobs per source and employer, counted by a stream, to spot a feed flooding one employer."""
+    return run_employer_counts(spark, data_dir, scratch_path(spark, "employer-counts"))
+
+
 def run_skill_counts(spark: SparkSession, data_dir: str, work: str,
                      files_per_trigger: int | None = None) -> DataFrame:
     run_changelog(skill_counts(feeds_stream(spark, data_dir, files_per_trigger)),
@@ -71,10 +85,12 @@ def incremental_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _LINES = """lines AS (
-  SELECT 'a' AS source_file, row_ord, file_name, ingested_at, job_id, experience_level, posting_date, required_skills
+  SELECT 'a' AS source_file, row_ord, file_name, ingested_at, job_id, experience_level, posting_date, required_skills,
+    company_name
   FROM posting_feed_a
   UNION ALL
-  SELECT 'b', row_ord, file_name, ingested_at, job_id, experience_level, posting_date, required_skills
+  SELECT 'b', row_ord, file_name, ingested_at, job_id, experience_level, posting_date, required_skills,
+    company_name
   FROM posting_feed_b)"""
 
 STREAM_DAILY_POSTING_COUNTS_SQL = f"""WITH {_LINES},
@@ -84,6 +100,11 @@ SELECT source_file, posting_day, experience_level, count(*)::BIGINT AS postings,
   count(DISTINCT job_id)::BIGINT AS distinct_jobs
 FROM d WHERE posting_day IS NOT NULL GROUP BY ALL"""
 
+STREAM_EMPLOYER_COUNTS_SQL = f"""WITH {_LINES}
+SELECT source_file, {S.strip('company_name')} AS company_name, count(*)::BIGINT AS postings,
+  count(DISTINCT job_id)::BIGINT AS distinct_jobs
+FROM lines GROUP BY ALL"""
+
 STREAM_SKILL_COUNTS_SQL = f"""WITH {_LINES},
 numbered AS (SELECT row_number() OVER () AS line, required_skills FROM lines),
 items AS (SELECT line, unnest({S.list_items('required_skills')}) AS skill FROM numbered)

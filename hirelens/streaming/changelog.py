@@ -6,11 +6,14 @@ overwrite, so a batch replayed after a failure replaces its own output and
 never adds to it; the aggregate state itself lives in the checkpoint. The
 current result is the latest row of every group, found with one grouped
 aggregation over the log. Only changed groups are written per batch.
+
+Counts that merely add up need no state: each batch writes its own totals the same way, and the
+result is their sum.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +36,22 @@ def run_changelog(aggregate: DataFrame, log_dir: str, checkpoint: str, name: str
     run_available(writer, checkpoint, name)
 
 
+def run_batch_totals(lines: DataFrame, totals: Callable[[DataFrame], DataFrame], log_dir: str, checkpoint: str) -> None:
+    """Write ``totals(batch)`` of every micro-batch of the available input into ``log_dir``."""
+    lines.sparkSession.createDataFrame([], totals(lines).schema).write.mode("overwrite").parquet(f"{log_dir}/{BATCH}=-1")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        totals(batch).write.mode("overwrite").parquet(f"{log_dir}/{BATCH}={batch_id}")
+
+    run_available(lines.writeStream.foreachBatch(write_batch), checkpoint)
+
+
+def summed_rows(spark: SparkSession, log_dir: str, keys: Sequence[str]) -> DataFrame:
+    """The totals of all batches added up per group."""
+    log = spark.read.parquet(log_dir)
+    return log.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in log.columns if c not in keys and c != BATCH])
+
+
 def latest_rows(spark: SparkSession, log_dir: str, keys: Sequence[str]) -> DataFrame:
     """The newest logged row of every group: the streaming aggregate's current result."""
     log = spark.read.parquet(log_dir)

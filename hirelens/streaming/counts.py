@@ -14,11 +14,10 @@ from hirelens.functions import columns as C
 
 
 def daily_job_lines(lines: DataFrame) -> DataFrame:
-    """Running lines per (source, posting day, level, job id); lines without a valid date are skipped.
+    """Lines per (source, posting day, level, job id); lines without a valid date are skipped.
 
-    Keeping the job id in the key lets one stateful aggregation give both the
-    line count and the distinct job count of each day; no watermark is set,
-    because every late line must still count.
+    With the job id in the key, the sums over all batches give both the line count and the
+    distinct job count of each day.
     """
     days = lines.select(
         "source_file",
@@ -37,6 +36,19 @@ def daily_counts(job_lines: DataFrame) -> DataFrame:
         F.count("job_id").cast("bigint").alias("distinct_jobs"))
 
 
+def employer_job_lines(lines: DataFrame) -> DataFrame:
+    """Lines per (source, employer, job id); a missing employer is a group of its own."""
+    return lines.select("source_file", C.strip_text("company_name").alias("company_name"), "job_id") \
+        .groupBy("source_file", "company_name", "job_id").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def employer_counts(job_lines: DataFrame) -> DataFrame:
+    """Roll the per-job lines up to postings and distinct jobs per source and employer."""
+    return job_lines.groupBy("source_file", "company_name").agg(
+        F.sum("lines").cast("bigint").alias("postings"),
+        F.count("job_id").cast("bigint").alias("distinct_jobs"))
+
+
 def skill_counts(lines: DataFrame) -> DataFrame:
     """Running postings and mentions per skill; each line adds one posting per distinct skill."""
     items = lines.select(C.list_items("required_skills").alias("_items"))

@@ -12,6 +12,7 @@ from tests.compare import assert_frames_match, duck
 
 KEYS = {
     "stream_daily_posting_counts": ["source_file", "posting_day", "experience_level"],
+    "stream_employer_counts": ["source_file", "company_name"],
     "stream_skill_counts": ["skill"],
     "stream_late_postings": ["source_file", "row_ord"],
     "incremental_feed_merge": ["source_file", "job_id"],
@@ -68,6 +69,7 @@ def _duck_folder(root):
 
 
 @pytest.mark.parametrize("run,name", [(streams.run_daily_posting_counts, "stream_daily_posting_counts"),
+                                      (streams.run_employer_counts, "stream_employer_counts"),
                                       (streams.run_skill_counts, "stream_skill_counts"),
                                       (streams.run_late_postings, "stream_late_postings")])
 def test_stream_restart_neither_loses_nor_repeats(spark, run, name):
