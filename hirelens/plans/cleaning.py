@@ -19,7 +19,7 @@ from hirelens.operators.clean import cap_outliers_iqr, impute, keep_first, union
 from hirelens.operators.quantiles import exact_quantiles, quantiles_of_columns
 from hirelens.session import materialize, scratch_path
 from hirelens.sources.feeds import FEED_SCHEMAS, FEED_TABLES, read_feed, read_ordinal_codes
-from hirelens.sources.sinks import write_json_document, write_table
+from hirelens.sources.sinks import read_csv, write_csv, write_json_document, write_table
 
 VALIDATED_COLUMNS = ["salary_usd", "salary_local", "years_experience", "remote_ratio",
                      "job_description_length", "benefits_score", "posting_date", "application_deadline"]
@@ -86,16 +86,23 @@ def derive_source(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     as one JSON text in ``raw_line``.
     """
     lines = parse_feed_lines(read_feed(spark, data_dir, source), source)
-    codes = read_ordinal_codes(spark, data_dir)
+    raw_line = F.when(F.col("quarantined"), F.to_json(F.struct(*FEED_SCHEMAS[source].names)))
+    return derive_columns(lines, read_ordinal_codes(spark, data_dir), "source_file", "row_ord", "job_id",
+                          "invalid_columns", "quarantined", raw_line.alias("raw_line"))
+
+
+def derive_columns(lines: DataFrame, codes: DataFrame, *keep) -> DataFrame:
+    """The ``keep`` columns of parsed lines with stripped texts, typed numbers and dates, and derived features.
+
+    Lines without a local salary column get their salary in USD there.
+    """
     salary = F.col("salary_usd_parsed")
-    local = F.col("salary_local_parsed") if source != "a" else salary
+    local = F.col("salary_local_parsed") if "salary_local" in lines.columns else salary
     level = C.normalize_code("experience_level")
     texts = {c: C.strip_text(c) for c in P.TEXT_COLUMNS}
     texts["experience_level"] = level
     derived = lines.select(
-        F.lit(source).alias("source_file"),
-        F.col("row_ord"),
-        F.col("job_id"),
+        *keep,
         texts["job_title"].alias("job_title"),
         salary.alias("salary_usd"),
         local.alias("salary_local"),
@@ -118,8 +125,6 @@ def derive_source(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
         C.days_between("posting_date_parsed", "application_deadline_parsed").alias("days_to_deadline"),
         C.list_count("required_skills").alias("skills_count"),
         C.normalized_equals("company_location", "employee_residence").alias("home_country_match"),
-        "invalid_columns", "quarantined",
-        F.when(F.col("quarantined"), F.to_json(F.struct(*FEED_SCHEMAS[source].names))).alias("raw_line"),
     )
     return add_ordinal(add_ordinal(derived, codes, "experience_level"), codes, "education_required")
 
@@ -133,10 +138,28 @@ def clean_source(derived: DataFrame) -> DataFrame:
     filled = impute(derived.drop("invalid_columns", "quarantined", "raw_line"),
                     medians=P.IMPUTED_NUMBERS, modes=list(P.TEXT_COLUMNS))
     first = materialize(keep_first(filled, ["job_id"], ["row_ord"]), "deduplicated")
-    capped = cap_outliers_iqr(first, P.CAPPED_COLUMNS)
-    out = capped.withColumn("posting_date", C.format_date("posting_ts")) \
-                .withColumn("application_deadline", C.format_date("deadline_ts"))
-    return out.select(*P.CLEAN_COLUMNS)
+    return _cap_and_format(first).select(*P.CLEAN_COLUMNS)
+
+
+def _cap_and_format(rows: DataFrame) -> DataFrame:
+    return cap_outliers_iqr(rows, P.CAPPED_COLUMNS).withColumns({
+        "posting_date": C.format_date("posting_ts"), "application_deadline": C.format_date("deadline_ts")})
+
+
+def clean_csv(spark: SparkSession, path: str, codes: DataFrame, out_path: str) -> DataFrame:
+    """Clean a CSV file of postings without job ids, write the result as CSV and return it.
+
+    The rules are those of a feed, but without ids rows count as repeated when they are equal in
+    every column once gaps are filled. Medians and most frequent values count all rows, fences
+    only the rows left.
+    """
+    lines = parse_feed_lines(read_csv(spark, path).withColumn("job_id", F.lit(None).cast("string")), "a")
+    derived = materialize(derive_columns(lines, codes), "parsed_csv")
+    filled = impute(derived, medians=P.IMPUTED_NUMBERS, modes=list(P.TEXT_COLUMNS))
+    distinct = materialize(filled.dropDuplicates(), "deduplicated")
+    cleaned = materialize(_cap_and_format(distinct).select(*P.CLEAN_COLUMNS[3:]), "cleaned_csv")
+    write_csv(cleaned, out_path)
+    return cleaned
 
 
 def merge_sources(cleaned: list[DataFrame]) -> DataFrame:

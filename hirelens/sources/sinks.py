@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hirelens.functions.columns import MISSING_TOKENS
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
@@ -14,17 +17,20 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Write a header CSV, quoting embedded quotes by doubling them."""
-    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    """Write a header CSV that keeps outer blanks; every value is quoted, with quotes inside doubled."""
+    df.write.mode(mode).options(header=True, escape='"', quoteAll=True, ignoreLeadingWhiteSpace=False,
+                                ignoreTrailingWhiteSpace=False).csv(path)
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a header CSV with an explicit schema when given, all text otherwise."""
-    reader = spark.read.option("header", True).option("escape", '"')
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a header CSV as text, its column names stripped and missing-value tokens as null.
+
+    Values may hold line breaks, so a file is read by one task; large inputs should come as many files.
+    """
+    raw = spark.read.options(header=True, escape='"', multiLine=True, lineSep="\n").csv(path)
+    named = raw.toDF(*[c.strip() for c in raw.columns])
+    return named.select(*[F.when(~F.col(c).isin(MISSING_TOKENS), F.col(c)).alias(c) for c in named.columns])
 
 
 def write_json_document(spark: SparkSession, document: dict, path: str) -> str:

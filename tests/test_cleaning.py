@@ -34,3 +34,30 @@ def test_keep_first_keeps_every_row_without_a_key(spark):
     from hirelens.operators.clean import keep_first
     rows = spark.createDataFrame([("x", 3), ("x", 1), (None, 2), (None, 4), ("y", 5)], "k string, o long")
     assert sorted(r.o for r in keep_first(rows, ["k"], ["o"]).collect()) == [1, 2, 4, 5]
+
+
+def test_csv_without_ids_is_cleaned_by_hand_worked_rules(spark):
+    import tempfile
+
+    from hirelens.sources.sinks import write_csv
+    # Postings made up for the test; the first two differ only in a gap that the median fills.
+    base = {"job_title": 'Lead, "Data"\nTeam ', "salary_usd": "100", "salary_currency": "USD", "experience_level": " se",
+            "employment_type": "FT", "company_location": "Chile", "employee_residence": "chile ", "company_size": "M",
+            "remote_ratio": "50", "required_skills": "SQL, Python", "education_required": "PhD", "years_experience": "5",
+            "industry": "Retail", "posting_date": "2024-02-28", "application_deadline": "2024-03-01",
+            "job_description_length": "900", "benefits_score": "7.5", "company_name": "Ace"}
+    rows = [base, base | {"salary_usd": "N/A"}, base | {"salary_usd": "90", "company_name": "null"},
+            base | {"salary_usd": "110", "company_name": " null"}]
+    names = list(base)
+    table = spark.createDataFrame([tuple(r[c] for c in names) for r in rows], ", ".join(f"{c} string" for c in names))
+    codes = spark.createDataFrame([("experience_level", "SE", 3), ("education_required", "PhD", 5)],
+                                  "code_set string, code string, ordinal long")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_csv(table.toDF(*[f" {c} " for c in names]), f"{work}/in")
+    got = cleaning.clean_csv(spark, f"{work}/in", codes, f"{work}/out").orderBy("salary_usd").collect()
+    assert [(r.salary_usd, r.salary_local, r.company_name) for r in got] == [
+        (90.0, 90.0, "Ace"), (100.0, 100.0, "Ace"), (110.0, 110.0, "null")]
+    first = got[0]
+    assert (first.job_title, first.experience_level, first.experience_level_ord) == ('Lead, "Data"\nTeam', "SE", 3.0)
+    assert (first.home_country_match, first.skills_count, first.days_to_deadline) == (1, 2, 2.0)
+    assert spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{work}/out").count() == 3
