@@ -18,10 +18,10 @@ from hirelens.operators import features as FE
 from hirelens.operators import metrics as MT
 from hirelens.operators import models as M
 from hirelens.operators.clean import impute
-from hirelens.plans.cleaning import merged_table
-from hirelens.plans.features import (KEYS, _memo, build_feature_table, holdout_split, labelled_rows,
+from hirelens.plans.cleaning import merged_table, validate_feed_rows
+from hirelens.plans.features import (KEYS, _memo, build_feature_table, holdout_split, input_order, labelled_rows,
                                      stratified_holdout_split)
-from hirelens.session import scratch_path
+from hirelens.session import materialize, scratch_path
 
 
 def regression_design(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +73,33 @@ def boosted_salary_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _regress(spark, data_dir, "boosted")
 
 
+def expected_salaries(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Expected salary of every posting, by a linear model that never saw the posting itself.
+
+    Only lines that state a salary train the models; for the others ``salary`` is null, because the
+    cleaned value is a median. Each fold is predicted by a model of the other folds. The last fold,
+    never larger than another, also takes the postings without a salary. The expectation is null
+    only where no other posting states a salary.
+    """
+    stated = validate_feed_rows(spark, data_dir).where(F.col("salary_usd").isNotNull()).select(*KEYS, F.lit(True).alias("stated"))
+    f = build_feature_table(spark, data_dir)
+    rows = f.join(stated, KEYS, "left").withColumn("salary", F.when(F.col("stated"), F.col(P.TARGET)))
+    known = FE.contiguous_folds(rows.where("stated").select(*KEYS, input_order().alias("_pos")), "_pos", folds).drop("_pos")
+    placed = rows.join(known, KEYS, "left").withColumn("fold", F.coalesce("fold", F.lit(folds - 1)))
+    design = materialize(M.encode(f, placed, P.FEATURE_NUMERIC, P.FEATURE_CATEGORICAL, [*KEYS, "salary", "fold"]),
+                         "salary-folds")
+    out = scratch_path(spark, "expected-salaries")
+    for fold in range(folds):
+        train = design.where(F.col("salary").isNotNull() & (F.col("fold") != fold))
+        held = design.where(F.col("fold") == fold)
+        if train.isEmpty():
+            scored = held.withColumn("prediction", F.lit(None).cast("double"))
+        else:
+            scored = M.REGRESSORS["linear"]().setFeaturesCol("features").setLabelCol("salary").fit(train).transform(held)
+        scored.select(*KEYS, "salary", F.col("prediction").alias("expected_salary")).write.parquet(f"{out}/fold={fold}")
+    return spark.read.parquet(out).drop("fold")
+
+
 def _classify(spark: SparkSession, data_dir: str, name: str, strict: bool = False) -> DataFrame:
     d = classification_design(spark, data_dir)
     train = d.where(~F.col("is_test"))

@@ -105,3 +105,12 @@ def test_perceptron_stops_early_and_scores(spark, small_dir):
     assert got.count() == MD.stratified_holdout_split(spark, small_dir).where(F.col("is_test")).count()
     assert MD.model_scores(spark, small_dir, got).first()["auc"] >= 0.88
     assert got.where((F.col("prediction") == 1) != (F.col("probability") >= 0.5)).count() == 0
+
+
+def test_expected_salaries_explain_stated_ones(spark, small_dir):
+    got = MD.expected_salaries(spark, small_dir).toPandas()
+    assert len(got) == MD.build_feature_table(spark, small_dir).count()
+    assert got["expected_salary"].notna().all()
+    stated = got[got["salary"].notna()]
+    assert 0 < len(stated) < len(got)
+    assert _r2(stated["salary"].to_numpy(), stated["expected_salary"].to_numpy()) >= 0.6
