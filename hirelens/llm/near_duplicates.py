@@ -1,15 +1,15 @@
-"""Near-duplicate documents, found by a forest of sorted MinHash signatures.
+"""Near-duplicate documents: MinHash trees join the bulk, an exact join on rare shingles finds all other links.
 
-Each tree orders the documents by a signature of its own, one byte per level. Documents that share
-a long prefix stand close together. Where a prefix is shared by few, all of them are compared; where it is
-shared by many, each is compared with the region's first document and then, if that didn't join
-them, with its nearest neighbours in the order. Every link is confirmed on the full shingle sets.
+Each tree sorts the documents into regions by a signature of its own, and all documents of a region are compared
+with its first. That joins most members of large groups at little cost. What isn't joined yet is found exactly.
+With all shingles in one order, rare ones first, two similar documents share one near the start of both
+lists. Documents of different components that share such a shingle are compared, however many they are. Every
+link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -23,15 +23,14 @@ from .components import connected_components
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
-#: Trees of the forest. Two documents of similarity 0.8 share four levels of a tree with
-#: probability 0.41, so 20 trees miss them once in 40,000 times.
+#: Signatures per document. Two documents of similarity 0.8 agree in one with probability 0.41.
 TREES = 20
-LEVELS = 8
-#: Levels that two documents must share to be compared.
-LEAST_SHARED = 4
-#: Neighbours in an order that a document is compared with, of those not yet in its component. Most
-#: members of a large group join it in the first round, so few are left for the wider second one.
-NEIGHBOURS = (1, 8)
+#: MinHash values of a signature, a byte each.
+LEVELS = 4
+#: Shingles are counted in so many buckets to tell rare ones from common ones.
+BUCKET_BITS = 20
+#: Buckets whose counts travel in one row.
+BUCKETS_PER_PART = 4096
 #: Shingles whose signature values are computed at once.
 BLOCK = 4096
 
@@ -53,7 +52,7 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
 
 
 def tree_keys(shingles: np.ndarray) -> np.ndarray:
-    """The document's place in each tree: a byte of ``LEVELS`` MinHash values each, the first on top."""
+    """The document's region in each tree: a byte of ``LEVELS`` MinHash values each."""
     draw = np.random.default_rng(7)
     factor = draw.integers(1, 1 << 63, TREES * LEVELS, np.uint64) * np.uint64(2) + np.uint64(1)
     least = np.full(TREES * LEVELS, np.iinfo(np.uint64).max)
@@ -61,7 +60,7 @@ def tree_keys(shingles: np.ndarray) -> np.ndarray:
         part = shingles[start:start + BLOCK, None]
         np.minimum(least, ((part ^ part >> np.uint64(31)) * factor).min(axis=0), out=least)
     mixed = (least ^ least >> np.uint64(33)) * np.uint64(0xFF51AFD7ED558CCD) >> np.uint64(56)
-    return mixed.astype(np.uint8).reshape(TREES, LEVELS).view(">i8").astype(np.int64).ravel()
+    return mixed.astype(np.uint8).reshape(TREES, LEVELS).view(">i4").astype(np.int64).ravel()
 
 
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
@@ -76,14 +75,15 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(sign, "doc_id long, n_shingles long, digest binary, keys array<long>")
 
 
-def _shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """The full shingle sets (doc_id, shingles) of the documents named by ``ids``."""
+def _sets_of(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """The full shingle sets (doc_id, shingles) of the documents in ``pairs``."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             yield pd.DataFrame({"doc_id": rows["doc_id"], "shingles": [shingle_set(t, words).view(np.int64) for t in rows["text"]]})
 
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     wanted = docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi")
-    return wanted.mapInPandas(sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
+    return materialize(wanted.mapInPandas(sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "shingles")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -94,39 +94,65 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return common.where(100 * F.col("common") >= percent * (F.col("n") + F.col("m") - F.col("common"))).select("a", "b")
 
 
-def _neighbours(batches: Iterator[pd.DataFrame], reach: int) -> Iterator[pd.DataFrame]:
-    """Pairs of rows at most ``reach`` apart, by (tree, key), that share enough levels but no component.
+def _commonness(docs: DataFrame, words: int) -> np.ndarray:
+    """How common the shingles of each bucket are, on a logarithmic scale from 0 to 255."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n = np.zeros(1 << BUCKET_BITS, np.int64)
+        for rows in batches:
+            for text in rows["text"]:
+                np.add.at(n, (shingle_set(text, words) >> np.uint64(64 - BUCKET_BITS)).view(np.int64), 1)
+        parts = n.reshape(-1, BUCKETS_PER_PART)
+        used = np.flatnonzero(parts.any(axis=1))
+        yield pd.DataFrame({"part": used, "counts": [parts[i].tobytes() for i in used]})
+
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        n = sum(np.frombuffer(counts, np.int64) for counts in rows["counts"])
+        return pd.DataFrame({"part": rows["part"][:1], "scale": [(4 * np.log2(np.maximum(n, 1))).astype(np.uint8).tobytes()]})
+
+    scale = np.zeros(1 << BUCKET_BITS, np.uint8).reshape(-1, BUCKETS_PER_PART)
+    counts = docs.select("text").mapInPandas(count, "part int, counts binary")
+    for part, row in counts.groupBy("part").applyInPandas(add_up, "part int, scale binary").collect():
+        scale[part] = np.frombuffer(row, np.uint8)
+    return scale.ravel()
 
-    The first and last rows come out too, with themselves as partner, for the seams between tasks.
+
+def _rare_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Each document's rarest shingles in order, as many as it can lack in a similar document and one more."""
+    scale = _commonness(docs, words)
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found = []
+            for text in rows["text"]:
+                s = shingle_set(text, words)
+                ranked = np.sort(s >> np.uint64(8) | scale[s >> np.uint64(64 - BUCKET_BITS)].astype(np.uint64) << np.uint64(56))
+                found.append(ranked[:len(s) * (100 - percent) // 100 + 1].view(np.int64))
+            yield pd.DataFrame({"a": rows["doc_id"], "rare": found})
+
+    return docs.select("doc_id", "text").mapInPandas(pick, "a long, rare array<long>")
+
+
+def _open_pairs(rare: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of different components that can be similar, from (a, n, rare).
+
+    The shingles before the first common one are missing in the other document. With that many missing on each
+    side, the rest must still be enough. For the shorter document this leaves about half of its rare shingles.
     """
-    columns = ["tree", "key", "a", "component"]
-    tail = pd.DataFrame(columns=columns, dtype=np.int64)
-    first = True
-    for rows in batches:
-        rows = pd.concat([tail, rows[columns]], ignore_index=True)
-        tree, key, doc, component = (rows[c].to_numpy(np.int64) for c in columns)
-        for back in range(1, min(reach, len(rows) - 1) + 1):
-            near = (tree[back:] == tree[:-back]) & (component[back:] != component[:-back]) & (
-                (key[back:] ^ key[:-back]) >> 8 * (LEVELS - LEAST_SHARED) == 0)
-            near[:max(0, len(tail) - back)] = False
-            if near.any():
-                yield rows[back:][near].assign(b=doc[:-back][near])
-        if first:
-            yield rows[:reach].assign(b=doc[:reach])
-            first = False
-        tail = rows[-reach:]
-    yield tail.assign(b=tail["a"])
-
-
-def _near_pairs(places: DataFrame, linked: DataFrame, reach: int) -> DataFrame:
-    """Distinct pairs (a, b) of near documents in any tree that aren't in one component yet."""
-    placed = places.select("tree", "key", "a").join(linked.withColumnRenamed("id", "a"), "a", "left").select(
-        F.col("tree").cast("long"), "key", "a", F.coalesce("component", "a").alias("component"))
-    order, schema = ["tree", "key", "a"], "tree long, key long, a long, component long, b long"
-    find = lambda rows: rows.sortWithinPartitions(*order).mapInPandas(partial(_neighbours, reach=reach), schema)
-    near = materialize(find(placed.repartitionByRange(*order)), "neighbours")
-    seams = find(near.where("a = b").drop("b").distinct().repartition(1))
-    return near.union(seams).where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    placed = rare.join(linked.withColumnRenamed("id", "a"), "a", "left").select(
+        "a", "n", F.coalesce("component", "a").alias("component"), F.posexplode("rare").alias("place", "shingle"))
+    placed = materialize(placed.select("a", "n", "component", "shingle", (F.col("n") - F.col("place")).alias("rest"),
+                                       ((100 + percent) * (F.col("n") - F.col("place")) >= 2 * percent * F.col("n")).alias("early")), "rare")
+    open_ = placed.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.max("early").alias("early"))
+    shared = materialize(placed.join(open_.where("least < most AND early").select("shingle", "least"), "shingle"), "shared")
+    # Members of the least component meet the others only, so a large group isn't compared with itself.
+    inside = F.col("component") == F.col("least")
+    short = shared.where("early").select("shingle", inside.alias("inside"), "a", "n", "component", "rest")
+    long = shared.select("shingle", F.explode(F.when(inside, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))).alias("inside"),
+                         F.col("a").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"), F.col("rest").alias("other_rest"))
+    fits = (F.col("n") <= F.col("m")) & (F.col("component") != F.col("other")) & (
+        (100 + percent) * F.least("rest", "other_rest") >= percent * (F.col("n") + F.col("m")))
+    return short.join(long, ["shingle", "inside"]).where(fits).select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -139,20 +165,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     """
     signed = materialize(_signatures(docs, shingle_words), "signatures")
     distinct = materialize(signed.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("a"), F.first("keys").alias("keys")), "distinct")
-    region = F.shiftright("key", 8 * (LEVELS - LEAST_SHARED)).alias("region")
-    places = distinct.select("a", F.posexplode("keys").alias("tree", "key")).select("a", "tree", "key", region)
-    shared = places.groupBy("tree", "region").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1")
-    crowded = materialize(places.join(shared.drop("n"), ["tree", "region"]), "crowded")
-    sets = materialize(_shingle_sets(docs, crowded.select(F.col("a").alias("doc_id")).distinct(), shingle_words), "shingles")
-    tried = materialize(crowded.where("a != b").select("a", "b").distinct(), "pairs")
-    links = materialize(_confirmed(tried, sets, percent), "links")
-
+        F.min("doc_id").alias("a"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys")), "distinct")
+    places = distinct.select("a", F.posexplode("keys").alias("tree", "region"))
+    first = places.groupBy("tree", "region").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+    near = materialize(places.join(first, ["tree", "region"]).where("a != b").select("a", "b").distinct(), "pairs")
+    links = materialize(_confirmed(near, _sets_of(near, docs, shingle_words), percent), "links")
+
+    rare = _rare_shingles(docs, shingle_words, percent).join(distinct.select("a", "n"), "a")
+    rest = materialize(_open_pairs(rare, connected_components(links), percent).join(near, ["a", "b"], "left_anti"), "pairs")
+    links = links.union(_confirmed(rest, _sets_of(rest, docs, shingle_words), percent))
     linked = connected_components(links)
-    for reach in NEIGHBOURS:
-        near = materialize(_near_pairs(crowded, linked, reach).join(tried, ["a", "b"], "left_anti"), "pairs")
-        links = links.union(materialize(_confirmed(near, sets, percent), "links"))
-        linked, tried = connected_components(links), tried.union(near)
 
     group = distinct.join(linked, F.col("a") == F.col("id"), "left").select("digest", F.coalesce("component", "a").alias("component_id"))
     found = signed.drop("keys").join(group, "digest", "left").select(

@@ -38,3 +38,18 @@ def test_components_of_chains_and_rings(spark):
     chain = [(i, i + 1) for i in range(1, 40)] + [(50, 52), (52, 51), (51, 50), (60, 60)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert found == {i: 1 for i in range(1, 41)} | {50: 50, 51: 50, 52: 50}
+
+
+def test_every_pair_among_pages_with_common_boilerplate_is_found(spark):
+    # Made-up pages: all share 170 words, and each of the last 100 also shares half of the other words of an earlier one.
+    draw = random.Random(2)
+    fresh = lambda n: [f"w{draw.randrange(10**9)}" for _ in range(n)]
+    boilerplate, own = fresh(170), [fresh(40) for _ in range(1500)]
+    own += [words[:20] + fresh(20) for words in own[::15]]
+    texts = [" ".join(boilerplate + words) for words in own]
+    sets = [set(shingle_set(t, 5).tolist()) for t in texts]
+    alike = lambda i, j: len(sets[i] & sets[j]) / len(sets[i] | sets[j])
+    pairs = {1500 + k: 15 * k for k in range(100)}
+    assert all(alike(i, j) >= 0.8 for i, j in pairs.items()) and alike(1, 2) < 0.8
+    found = near_duplicates(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: pairs.get(i, i) for i in range(len(texts))}
