@@ -18,21 +18,42 @@ from hirelens.llm.repeats import remove_repeats
 from hirelens.session import materialize
 
 
+#: Column that numbers the rows. Ids of documents can be missing or repeated.
+ROW = "row_key"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number per row, written with them so that it is the same at each reading."""
+    return docs if ROW in docs.columns else materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """The texts with their row's number as doc_id."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules; those labelled as good are the trusted text."""
-    verdicts = judge_documents(docs, trusted_documents(spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    docs = numbered(docs)
+    trusted = docs.join(F.broadcast(trusted_documents(spark.read.parquet(f"{sf_dir}/labels.parquet"))), "doc_id", "left_semi")
+    kept = judge_documents(by_row(docs), by_row(trusted)).where("kept").select(F.col("doc_id").alias(ROW))
+    return docs.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of near duplicates, the one with the smallest id; missing ids come last."""
+    docs = numbered(docs)
+    groups = near_duplicates(by_row(docs)).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    first = groups.join(docs.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(order).alias("first"))
+    return docs.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that occur more than once; documents with no word left go."""
-    left = remove_repeats(docs).where("n_words > n_removed").select("doc_id", F.col("text").alias("rest"))
-    rest = docs.drop("text", "n_chars").join(left, "doc_id")
+    docs = numbered(docs)
+    left = remove_repeats(by_row(docs)).where("n_words > n_removed").select(F.col("doc_id").alias(ROW), F.col("text").alias("rest"))
+    rest = docs.drop("text", "n_chars").join(left, ROW)
     return rest.withColumns({"text": F.col("rest"), "n_chars": F.char_length("rest").cast("long")}).select(docs.columns)
 
 
