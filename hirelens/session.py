@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+#: Tables written since the innermost scratch_tables() block began.
+_WRITTEN: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 # Settings a job of this library expects; cluster deployments override sizes.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -53,13 +60,36 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/hirelens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, name: str):
+def materialize(df, name: str, keep: bool = False):
     """Write a DataFrame as Parquet under the shared folder and read it back.
 
     This cuts the lineage in one pass (unlike an RDD checkpoint, which
     computes its input twice) and later reads prune columns at the scan.
+    Inside of ``scratch_tables`` the table goes when the block ends, unless it is to ``keep``.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    written = _WRITTEN.get()
+    if written is not None and not keep:
+        written.append(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``materialize`` writes inside this block, at its end.
+
+    Results that are read later must be written with ``keep``. The shuffles behind the tables go as
+    well: Spark drops them once the driver's objects for them are collected.
+    """
+    token = _WRITTEN.set([])
+    try:
+        yield
+    finally:
+        for path in _WRITTEN.get():
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _WRITTEN.reset(token)
+        gc.collect()
+        spark._jvm.System.gc()
