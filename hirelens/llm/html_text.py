@@ -21,10 +21,12 @@ BLOCK = set("""address article aside blockquote body dd details div dl dt fields
 h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section table tbody td tfoot th thead tr ul""".split())
 #: Elements whose text is never part of a page's text.
 SILENT = set("button head iframe noscript object option script select style svg template textarea title".split())
-#: Elements that hold no main text, and words of class, id and role that name such parts.
+#: Elements that hold no main text, and words that begin a class, id or role of such parts ("sidebar-left", not "no-sidebar").
 ASIDE = set("aside footer form nav".split())
-ASIDE_NAMES = re.compile(r"""(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|
+ASIDE_NAMES = re.compile(r"""(?<!\S)(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|
 nav|navigation|navbar|newsletter|notice|popup|promo|related|replies|share|sidebar|social|sponsor\w*)(?![a-z])""".replace("\n", ""))
+#: Elements around the main text; their names tell what else the page has.
+WHOLE = set("article body html main".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: A tag or comment that the end of the page cuts off.
 CUT_TAG = re.compile(r"<[/a-zA-Z!][^<>]*\Z")
@@ -61,11 +63,11 @@ class BlockParser(HTMLParser):
             return
         if tag in BLOCK:
             self.end_block()
-            if self.open and self.open[-1][0] == "p":
+            if self.open and self.open[-1][0] in ("p", "head"):  # both may be left open
                 self.open.pop()
         _, article, aside, silent = self.open[-1] if self.open else ("", False, False, False)
         names = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
-        aside = aside or tag in ASIDE or tag == "header" and not article or bool(names and ASIDE_NAMES.search(names))
+        aside = aside or tag in ASIDE or tag == "header" and not article or tag not in WHOLE and bool(ASIDE_NAMES.search(names))
         self.open.append((tag, article or tag in ("article", "main"), aside, silent or tag in SILENT))
 
     def handle_endtag(self, tag: str) -> None:
@@ -102,15 +104,23 @@ def block_features(blocks: list[tuple[str, int, int, bool, bool]]) -> list[tuple
 
 
 def labelled_pages() -> Iterator[str]:
-    """Small made-up pages to train on, in which main text says "main" and all else says "other"."""
+    """Small made-up pages to train on, in which main text says "main" and all else says "other".
+
+    On pages of plain blocks only the neighbours tell a linked line of the text from one of a menu.
+    """
     says = lambda word, n: " ".join([word] * n)
     menu = "".join(f'<li><a href="/{i}">other</a></li>' for i in range(4))
     asides = [f"<nav><ul>{menu}</ul></nav>", f"<header><p>{says('other', 5)}</p></header>", f'<div class="ad">{says("other", 9)}</div>',
               f'<div id="comments"><p>{says("other", 30)}</p><p>{says("other", 2)}</p></div>', f"<aside>{says('other', 25)}</aside>",
               f'<div class="cookie-notice">{says("other", 14)}</div>', f"<form>{says('other', 3)}</form>", f"<ul>{menu}</ul>"]
+    link = lambda word, n: f"<p><a href='/z'>{says(word, n)}</a></p>"
+    linked = f"<p>main <a href='/x'>main main</a></p><ul><li><a href='/y'>main</a></li><li>main <a href='/y'>main</a></li></ul>{link('main', 4)}"
     for n in (1, 2, 5, 12, 40, 150):
+        for k in range(1, 7):
+            text = f"<p>{says('main', n + 25)}</p>"
+            yield f"<body>{link('other', k) * 4}{text}{link('main', k)}{text}{text}{link('main', 7 - k)}{text}{link('other', k) * 3}</body>"
         for k, aside in enumerate(asides):
-            body = f"<h1>{says('main', 1 + n % 7)}</h1><p>{says('main', n)}</p><p>{says('main', 3)} <a href='/x'>main</a></p><p>{says('main', 60)}</p><p>{says('main', 1 + k % 4)}</p>"
+            body = f"<h1>{says('main', 1 + n % 7)}</h1><p>{says('main', n)}</p><p>{says('main', 3)} <a href='/x'>main</a></p><p>{says('main', 60)}</p>{linked}<p>{says('main', 1 + k % 4)}</p>"
             footer = f"<footer>{says('other', 1 + (7 * n + k) % 40)}</footer>"
             yield f"<body>{aside}<article>{body}</article>{footer}</body>"
             yield f"<body>{asides[k - 1]}<article>{body}{aside if k not in (1, 7) else ''}<p>{says('main', n)}</p></article>{footer}</body>"

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.session import materialize
+from hirelens.session import materialize, scratch_tables
 
 from .components import connected_components
 
@@ -86,8 +86,13 @@ def _sets_of(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     return materialize(wanted.mapInPandas(sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "shingles")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
+    with scratch_tables(docs.sparkSession):
+        return materialize(_similar(pairs, _sets_of(pairs, docs, words), percent), "links", keep=True)
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     common = both.select("a", "b", F.size("left").alias("n"), F.size("right").alias("m"),
                          F.size(F.array_intersect("left", "right")).alias("common"))
@@ -163,17 +168,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     texts included, are linked with nothing. Rows that repeat a doc_id get the same group; other columns are
     ignored. Equal sets are joined first and only one of them is compared with others.
     """
+    with scratch_tables(docs.sparkSession):
+        return materialize(_groups(docs, shingle_words, percent), "groups", keep=True)
+
+
+def _groups(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     signed = materialize(_signatures(docs, shingle_words), "signatures")
     distinct = materialize(signed.where("n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("a"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys")), "distinct")
     places = distinct.select("a", F.posexplode("keys").alias("tree", "region"))
     first = places.groupBy("tree", "region").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
     near = materialize(places.join(first, ["tree", "region"]).where("a != b").select("a", "b").distinct(), "pairs")
-    links = materialize(_confirmed(near, _sets_of(near, docs, shingle_words), percent), "links")
+    links = _confirmed(near, docs, shingle_words, percent)
 
     rare = _rare_shingles(docs, shingle_words, percent).join(distinct.select("a", "n"), "a")
     rest = materialize(_open_pairs(rare, connected_components(links), percent).join(near, ["a", "b"], "left_anti"), "pairs")
-    links = links.union(_confirmed(rest, _sets_of(rest, docs, shingle_words), percent))
+    links = links.union(_confirmed(rest, docs, shingle_words, percent))
     linked = connected_components(links)
 
     group = distinct.join(linked, F.col("a") == F.col("id"), "left").select("digest", F.coalesce("component", "a").alias("component_id"))

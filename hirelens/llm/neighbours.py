@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 NEIGHBOURS = 20
-#: Vectors that the partitions are learned from, at most.
+#: Vectors that the partitions are learned from, about; fewer only where the table has fewer.
 SAMPLE = 8192
 PARTITIONS = 32
 #: Partitions that a query is sent to. Vectors without clear clusters need most of them: on random-like
@@ -141,7 +141,9 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, partitio
     complete = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     rows, asked = (t.where(complete & F.col("vec_id").isNotNull()).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
                    for t in (vectors, queries))
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
+    # Only the sampled rows travel to the driver, from however many partitions.
+    share = min(1.0, SAMPLE / max(1, rows.count()))
+    sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int(share * (1 << 30))).toPandas().sort_values("vec_id")
     router = learn_partitions(np.stack(sample["embedding"]), partitions) if len(sample) else Router(np.zeros((1, 1)), np.zeros(1))
     schema = "vec_id long, vector array<double>, part array<long>"
     filed = rows.dropDuplicates(["vec_id"]).mapInPandas(route(router, 1), schema).withColumn("part", F.explode("part"))

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,21 @@ def encoding(path: str) -> tiktoken.Encoding:
     return _encodings[path]
 
 
+def token_ids(vocabulary: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text. Where a run of white space is too long for the library's pattern, parts are encoded one by one."""
+    try:
+        return vocabulary.encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        ids: list[int] = []
+        for part in regex.split("(" + "|".join(map(regex.escape, vocabulary.special_tokens_set)) + ")", text):
+            if part in vocabulary.special_tokens_set:
+                ids.append(vocabulary.encode_single_token(part))
+            else:
+                for piece in regex.findall(SPLIT, part):
+                    ids += vocabulary._encode_single_piece(piece)
+        return np.array(ids, np.uint32)
+
+
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Bin and offset of each item: items by falling length go to the first bin with enough room.
 
@@ -73,7 +89,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, sequence_tokens: int = SEQUE
         for rows in batches:
             pieces = []
             for doc, text in zip(rows["doc_id"], rows["text"], strict=True):
-                ids = np.append(encoding(vocabulary).encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<u4")
+                ids = np.append(token_ids(encoding(vocabulary), text or ""), END_ID).astype("<u4")
                 for start in range(0, len(ids), sequence_tokens):
                     part = ids[start:start + sequence_tokens]
                     pieces.append((doc, start, len(part), zlib.crc32(part.tobytes()), len(ids)))

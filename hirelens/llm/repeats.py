@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.session import materialize
+from hirelens.session import materialize, scratch_tables
 
 from .expressions import split_words
 
@@ -147,19 +147,12 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     unchanged where nothing was cut. Null texts count as empty. doc_id must be unique; of rows that repeat one,
     the windows of all are looked at together. Other columns are ignored.
     """
-    parsed = materialize(_parsed(docs, window_words), "parsed")
-    copies = parsed.where(F.col("n_words") >= window_words).groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
-    filed = parsed.join(copies.select("doc_id"), "doc_id", "left_semi").select("doc_id", F.inline("filed"))
-    again = filed.groupBy("name").agg(F.count("*").alias("places")).where("places > 1").select("name")
-    ranges = filed.join(again, "name", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
-    windows = materialize(_windows(docs, ranges, window_words), "windows")
-    repeated = windows.groupBy("window").agg(F.count("*").alias("places")).where("places > 1").select("window")
-    starts = windows.join(repeated, "window", "left_semi").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
-    whole = parsed.join(copies.where("n > 1").select("digest"), "digest", "left_semi").select("doc_id", F.lit(True).alias("copied")).distinct()
+    with scratch_tables(docs.sparkSession):
+        found = materialize(_repeats(docs, window_words), "repeats", keep=True)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found = []
+            left = []
             for text, starts, copied in zip(rows["text"], rows["starts"], rows["copied"], strict=True):
                 data = (text or "").encode("utf-8", "surrogatepass")
                 n = len(data.split())
@@ -175,13 +168,27 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
                 if gone.any():
                     parts = WORD_WITH_BREAK.findall(data)
                     text = b"".join([parts[i] for i in np.flatnonzero(~gone)]).decode("utf-8", "surrogatepass")
-                found.append((n, int(gone.sum()), text or ""))
-            yield pd.DataFrame(found, columns=["n_words", "n_removed", "text"]).assign(doc_id=rows["doc_id"])
+                left.append((n, int(gone.sum()), text or ""))
+            yield pd.DataFrame(left, columns=["n_words", "n_removed", "text"]).assign(doc_id=rows["doc_id"])
 
-    marked = docs.select("doc_id", "text").join(starts.join(whole, "doc_id", "full"), "doc_id", "left")
+    marked = docs.select("doc_id", "text").join(found, "doc_id", "left")
     return marked.mapInPandas(cut, "doc_id long, n_words long, n_removed long, text string")
 
 
+def _repeats(docs: DataFrame, window_words: int) -> DataFrame:
+    """Per document with repeats: the starts of its repeated windows, or that all of it is repeated."""
+    parsed = materialize(_parsed(docs, window_words), "parsed")
+    copies = parsed.where(F.col("n_words") >= window_words).groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    filed = parsed.join(copies.select("doc_id"), "doc_id", "left_semi").select("doc_id", F.inline("filed"))
+    again = filed.groupBy("name").agg(F.count("*").alias("places")).where("places > 1").select("name")
+    ranges = filed.join(again, "name", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
+    windows = materialize(_windows(docs, ranges, window_words), "windows")
+    repeated = windows.groupBy("window").agg(F.count("*").alias("places")).where("places > 1").select("window")
+    starts = windows.join(repeated, "window", "left_semi").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    whole = parsed.join(copies.where("n > 1").select("digest"), "digest", "left_semi").select("doc_id", F.lit(True).alias("copied")).distinct()
+    return starts.join(whole, "doc_id", "full")
+
+
 def document_repeats(spark: SparkSession, data: str) -> DataFrame:
     """What is left of each document without passages of 35 words that occur elsewhere."""
     left = remove_repeats(spark.read.parquet(f"{data}/documents.parquet"), window_words=35)

@@ -5,12 +5,17 @@ import pytest
 from hirelens.llm.html_text import extract_text, train_tree
 from hirelens.llm.url_lists import filter_captures
 
-# Made-up pages.
+LONG = "A long text that goes on and on and says a lot about the sea and all that lives in it, day and night, summer and winter, near and far."
+LINK = "<p><a href='/a'>See there</a></p>"
+# Made-up pages. On the last one only the neighbours tell a link in the text from the menu.
 PAGES = [
     ("<nav><a href='/'>Home</a></nav><div class='ad'>Buy now</div><article><h1>Rock &amp; sea</h1><p><b>First\n line<br>goes on.</p>"
      "<p>Yes.</p><script>var x = '</p>';</script></article><footer>&copy; me</footer>", "Rock & sea\nFirst line goes on.\nYes."),
     ("<article><p>Text</p><div id='comments'><p>A long comment by some reader who liked it a lot</p></div></article><aside>More</aside>", "Text"),
     ("<article><p>Cut off &am", "Cut off &am"), ("<article><p>Cut <b cla", "Cut"), ("", ""), (None, ""), ("<title>x</title><style>p{}</style>", ""),
+    (f"<html><head><title>x</title><body class='no-sidebar'><article class='has-comments wide'><p>{LONG}</p></article>", LONG),
+    ("<article><p>One link only</p><p>Two <a href='/x'>links here</a></p><ul><li><a href='/y'>Item</a></li></ul></article>", "One link only\nTwo links here\nItem"),
+    (f"<div>{LINK * 5}<p>{LONG}</p>{LINK}<p>{LONG}</p></div>", f"{LONG}\nSee there\n{LONG}"),
 ]
 
 

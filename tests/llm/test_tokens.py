@@ -9,7 +9,7 @@ from hirelens.llm.packing import first_fit_decreasing, pack_documents
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 # Made-up texts with special tokens, odd white space, case pairs and long words.
-TEXTS = [None, "", " \n\n ", "It's ΟΔΟΣ İstanbul ẞ", "a<|endoftext|>b <|startoftext|> <|x|>", "e\u0301 \u0301x ﬁ", "ab" * 5000, "x\x1cy\x85z 123", "日本語 🎉"]
+TEXTS = [None, "", " \n\n ", "It's ΟΔΟΣ İstanbul ẞ", "a<|endoftext|>b <|startoftext|> <|x|>", "e\u0301 \u0301x ﬁ", "ab" * 5000, "x\x1cy\x85z 123", "日本語 🎉", "a" + " " * 1_200_000 + "b<|endoftext|>"]
 
 
 def documents(spark, sf_dir):
