@@ -105,6 +105,19 @@ def learn_partitions(vectors: np.ndarray, partitions: int = PARTITIONS, rounds:
     return Router(weights, bias)
 
 
+def fit_router(sample: DataFrame, partitions: int) -> Router:
+    """Learn the partitions from a bounded sample in one task; only the classifier reaches the driver."""
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        router = learn_partitions(np.stack(rows.sort_values("vec_id")["embedding"]), partitions)
+        return pd.DataFrame({"weights": [router.weights.tobytes()], "bias": [router.bias.tobytes()]})
+
+    found = sample.withColumn("all", F.lit(0)).groupBy("all").applyInPandas(fit, "weights binary, bias binary").first()
+    if found is None:
+        return Router(np.zeros((1, 1)), np.zeros(1))
+    bias = np.frombuffer(found["bias"])
+    return Router(np.frombuffer(found["weights"]).reshape(-1, len(bias)), bias)
+
+
 def nearest(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> Iterator[pd.DataFrame]:
     """The ``k`` nearest of ``rows`` for each query, itself left out, ties to the smaller id."""
     ids, vectors = rows["vec_id"].to_numpy(), np.stack(rows["vector"]).astype(np.float64)
@@ -141,10 +154,9 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, partitio
     complete = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     rows, asked = (t.where(complete & F.col("vec_id").isNotNull()).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
                    for t in (vectors, queries))
-    # Only the sampled rows travel to the driver, from however many partitions.
     share = min(1.0, SAMPLE / max(1, rows.count()))
-    sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int(share * (1 << 30))).toPandas().sort_values("vec_id")
-    router = learn_partitions(np.stack(sample["embedding"]), partitions) if len(sample) else Router(np.zeros((1, 1)), np.zeros(1))
+    sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    router = fit_router(sample, partitions)
     schema = "vec_id long, vector array<double>, part array<long>"
     filed = rows.dropDuplicates(["vec_id"]).mapInPandas(route(router, 1), schema).withColumn("part", F.explode("part"))
     sent = asked.dropDuplicates(["vec_id"]).mapInPandas(route(router, probes), schema).withColumn("part", F.explode("part"))
