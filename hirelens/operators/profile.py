@@ -27,11 +27,12 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def group_stats(df: DataFrame, keys: Sequence[str], value: str, median: bool = True,
-                count_rows: bool = True) -> DataFrame:
+                count_rows: bool = True, bounded_groups: bool = False) -> DataFrame:
     """Per group (null keys kept): ``count``, ``mean``, ``median``, ``min``, ``max`` of a value.
 
     ``count`` is the number of rows when ``count_rows`` else of non-null values;
-    the statistics are over non-null values.
+    the statistics are over non-null values. ``bounded_groups`` tells that the number of groups
+    doesn't grow with the data; then no row is shuffled on its group.
     """
     keys = list(keys)
     agg = df.groupBy(*keys).agg(
@@ -41,7 +42,7 @@ def group_stats(df: DataFrame, keys: Sequence[str], value: str, median: bool = T
         F.max(value).cast("double").alias("max"),
     )
     if median:
-        med = exact_quantiles(df, value, {"median": 0.5}, by=keys).drop("_n")
+        med = exact_quantiles(df, value, {"median": 0.5}, by=keys, bounded_groups=bounded_groups).drop("_n")
         agg = _null_safe_join(agg, med, keys)
     else:
         agg = agg.withColumn("median", F.lit(None).cast("double"))
@@ -90,7 +91,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ())
     moments = long.groupBy(*by, "feature").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
-    q = exact_quantiles(long, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, by=[*by, "feature"]).drop("_n")
+    q = exact_quantiles(long, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, by=[*by, "feature"], bounded_groups=not by).drop("_n")
     out = _null_safe_join(moments, q, [*by, "feature"])
     return out.select(*by, "feature", F.col("count").cast("bigint"), "mean",
                       F.when(F.col("count") >= 2, F.col("std")).alias("std"),
@@ -181,9 +182,9 @@ def box_stats(df: DataFrame, key: str, value: str, order: Sequence[str], whisker
     order = list(order)
     pos = F.array_position(F.array(*[F.lit(o) for o in order]), F.col(key)).cast("int")
     rows = df.select(key, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull() & F.col(key).isin(order))
-    q = exact_quantiles(rows, "v", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=[key])
+    q = exact_quantiles(rows, "v", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=[key], bounded_groups=True)
     q = q.select(key, F.col("_n").alias("count"), "q1", "median", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
-    joined = rows.join(q, key)
+    joined = rows.join(F.broadcast(q), key)  # one row per listed group
     lo = F.col("q1") - whisker * F.col("iqr")
     hi = F.col("q3") + whisker * F.col("iqr")
     wh = joined.groupBy(key).agg(F.min(F.when(F.col("v") >= lo, F.col("v"))).alias("lower_whisker"),
@@ -198,7 +199,7 @@ def box_outliers(df: DataFrame, key: str, value: str, order: Sequence[str], keep
     """Rows beyond their group's fences, with ``side`` 'low' or 'high'."""
     stats = box_stats(df, key, value, order, whisker).select(key, "q1", "q3", "iqr")
     v = F.col(value)
-    joined = df.where(v.isNotNull()).join(stats, key)
+    joined = df.where(v.isNotNull()).join(F.broadcast(stats), key)
     side = F.when(v < F.col("q1") - whisker * F.col("iqr"), "low").when(v > F.col("q3") + whisker * F.col("iqr"), "high")
     return joined.select(*keep, key, v.alias(value), side.alias("side")).where(F.col("side").isNotNull())
 

@@ -54,6 +54,15 @@ def parse_feed_lines(raw: DataFrame, source: str) -> DataFrame:
     return out.withColumn("quarantined", (F.size("invalid_columns") > 0) | F.col("job_id").isNull())
 
 
+def checked_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw line with its failing columns; writes the quarantined lines and the failures per column beside them."""
+    out = scratch_path(spark, "checked-lines")
+    lines = spark.read.parquet(write_table(validate_feed_rows(spark, data_dir), f"{out}/lines"))
+    write_table(lines.where("quarantined").select("source_file", "row_ord", "invalid_columns"), f"{out}/quarantine")
+    write_table(failure_counts(lines), f"{out}/failures")
+    return lines
+
+
 def validate_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line of both feeds with parsed numbers and dates and its failing columns."""
     parts = []
@@ -295,7 +304,7 @@ def raw_distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     moments = long.groupBy("source_file", "feature").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
-    q = exact_quantiles(long, "value", {"p25": 0.25, "median": 0.5, "p75": 0.75}, by=["source_file", "feature"])
+    q = exact_quantiles(long, "value", {"p25": 0.25, "median": 0.5, "p75": 0.75}, by=["source_file", "feature"], bounded_groups=True)
     out = moments.join(q, ["source_file", "feature"], "left")
     return out.select("source_file", "feature", F.col("count").cast("bigint").alias("count"),
                       "mean", "median", "std", "p25", "p75", "min", "max")

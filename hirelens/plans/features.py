@@ -24,14 +24,18 @@ KEYS = ["source_file", "row_ord"]
 # Sources precede each other in this order; within a source rows follow row_ord.
 SOURCE_BASE = 10 ** 15
 
-_LOCK = threading.RLock()
+_LOCK = threading.Lock()
+#: One lock per table, so that different tables can be built at the same time.
+_BUILDING: dict[tuple[str, str, str], threading.RLock] = {}
 _TABLES: dict[tuple[str, str, str], DataFrame] = {}
 
 
 def _memo(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
     """A table written once for each run of the cleaning job."""
+    key = (spark.sparkContext.applicationId, run_cleaning(spark, data_dir)["merged"], name)
     with _LOCK:
-        key = (spark.sparkContext.applicationId, run_cleaning(spark, data_dir)["merged"], name)
+        building = _BUILDING.setdefault(key, threading.RLock())
+    with building:
         if key not in _TABLES:
             _TABLES[key] = materialize(build(), name)
         return _TABLES[key]

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from multiprocessing.pool import ThreadPool
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelens import presets as P
@@ -53,7 +53,7 @@ def evaluation_rows(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
     return _memo(spark, data_dir, f"{task}-rows", build)
 
 
-def row_keys(rows: DataFrame, *columns: str | F.Column) -> DataFrame:
+def row_keys(rows: DataFrame, *columns: str | Column) -> DataFrame:
     """Rows with their keys instead of their number."""
     source = F.when(F.col("row") < SOURCE_BASE, "a").otherwise("b")
     return rows.select(source.alias("source_file"), (F.col("row") % SOURCE_BASE).alias("row_ord"), *columns)
@@ -112,11 +112,14 @@ def model_predictions(spark: SparkSession, data_dir: str, task: str) -> DataFram
     return _memo(spark, data_dir, f"{task}-predictions", build)
 
 
-def forest_holdouts(blocks: DataFrame, layout: BL.Layout, task: str) -> DataFrame:
-    """Predictions of a forest per fit; classifiers choose among a square root of the encoded columns at each node."""
+def forest_trees(blocks: DataFrame, layout: BL.Layout, task: str) -> DataFrame:
+    """The trees of a task's forest per fit; classifiers choose among a square root of the encoded columns at each node."""
     columns = int(len(layout.names) ** 0.5) if task == "classification" else None
-    trees = materialize(FO.grow_trees(blocks, layout, TREES[task], [LEAF_ROWS], columns, seed=P.SEED), "trees")
-    return FO.forest_predictions(blocks, layout, trees, TREES[task])
+    return materialize(FO.grow_trees(blocks, layout, TREES[task], [LEAF_ROWS], columns, seed=P.SEED), "trees")
+
+
+def forest_holdouts(blocks: DataFrame, layout: BL.Layout, task: str) -> DataFrame:
+    return FO.forest_predictions(blocks, layout, forest_trees(blocks, layout, task), TREES[task])
 
 
 def _with_folds(scores: DataFrame, score: str, *kept: str) -> DataFrame:
@@ -177,3 +180,23 @@ def forest_high_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     layout, blocks = layout_and_blocks(spark, data_dir, "classification", HELD[:1])
     scored = forest_holdouts(blocks, layout, "classification")
     return row_keys(scored, F.col("prediction").alias("probability"), (F.col("prediction") > 0.5).cast("int").alias("prediction"))
+
+
+def salary_feature_importance(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """Each encoded feature's share of what the splits gain, in forests fitted on all rows; the ``top`` of each task.
+
+    Each task's table is written under the shared folder and the two are read back together.
+    """
+    paths = []
+    for task, n_trees in TREES.items():
+        rows = evaluation_rows(spark, data_dir, task).withColumn("none", F.lit(False))
+        layout = BL.make_layout(rows, P.FEATURE_NUMERIC, P.FEATURE_CATEGORICAL)
+        blocks = BL.pack_blocks(rows, layout, "row", "y", ["none"])
+        gains = FO.gather_forest(forest_trees(blocks, layout, task)).gains / n_trees
+        # One row per encoded feature: the table is as wide as the design, not as long as the data.
+        table = spark.createDataFrame(list(zip(layout.names, gains.tolist(), strict=True)), "feature string, importance double")
+        rank = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
+        paths.append(scratch_path(spark, f"feature-importance-{task}"))
+        table.withColumn("rank", rank).where(F.col("rank") <= top).select(
+            F.lit(task).alias("task"), F.col("rank").cast("int"), "feature", "importance").write.parquet(paths[-1])
+    return spark.read.parquet(*paths)

@@ -5,7 +5,7 @@ The ``*_SQL`` constants state the same results in DuckDB SQL over the raw tables
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelens.operators.clean import _attach
@@ -45,6 +45,24 @@ def skill_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         "month", "skill", "postings", "share", change.alias("share_change"))
 
 
+def open_postings_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings open for applications on each day, with those that open and close on it.
+
+    A posting is open from its posting date to its deadline, both included. Days without an open posting are left out.
+    """
+    dates = merged_table(spark, data_dir).select(F.to_date("posting_date").alias("first"), F.to_date("application_deadline").alias("last"))
+    marks = dates.where("first <= last").select(F.inline(F.array(
+        F.struct(F.col("first").alias("day"), F.lit(1).alias("opens"), F.lit(0).alias("closes")),
+        F.struct(F.col("last").alias("day"), F.lit(0).alias("opens"), F.lit(1).alias("closes")))))
+    counts = marks.groupBy("day").agg(F.sum("opens").alias("opened"), F.sum("closes").alias("closing"))
+    # From here on the table is as long as the calendar.
+    calendar = counts.agg(F.min("day").alias("a"), F.max("day").alias("z")).where("a IS NOT NULL").select(F.explode(F.sequence("a", "z")).alias("day"))
+    days = calendar.join(counts, "day", "left").fillna(0)
+    until = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    still = F.sum("opened").over(until) - F.sum("closing").over(until) + F.col("closing")
+    return days.select("day", still.alias("open_postings"), "opened", "closing").where("open_postings > 0")
+
+
 def salary_peer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's pay against all postings of its experience level and company location.
 
@@ -84,3 +102,9 @@ SELECT source_file, row_ord, count(salary_usd) OVER peers AS peers,
     count(salary_usd) OVER (PARTITION BY experience_level, company_location ORDER BY salary_usd
                             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / count(salary_usd) OVER peers END AS percentile
 FROM merged WINDOW peers AS (PARTITION BY experience_level, company_location)"""
+
+OPEN_POSTINGS_BY_DAY_SQL = f"""WITH {MERGED_POSTINGS_CTE},
+p AS (SELECT posting_date::DATE AS a, application_deadline::DATE AS z FROM merged WHERE posting_date::DATE <= application_deadline::DATE),
+days AS (SELECT unnest(generate_series((SELECT min(a) FROM p), (SELECT max(z) FROM p), INTERVAL 1 DAY))::DATE AS day)
+SELECT day, count(*) AS open_postings, count(*) FILTER (a = day) AS opened, count(*) FILTER (z = day) AS closing
+FROM days JOIN p ON day BETWEEN a AND z GROUP BY day"""

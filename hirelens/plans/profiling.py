@@ -27,7 +27,7 @@ def _m(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary count, mean, median, min and max per experience level (null level kept)."""
-    g = prof.group_stats(_m(spark, data_dir), ["experience_level"], "salary_usd")
+    g = prof.group_stats(_m(spark, data_dir), ["experience_level"], "salary_usd", bounded_groups=True)
     return g.select("experience_level", F.col("count").cast("bigint"), "mean", "median", "min", "max") \
             .orderBy(F.desc_nulls_last("mean"), F.asc_nulls_last("experience_level"))
 

@@ -2,10 +2,11 @@
 
 Files are applied in arrival order (``ingested_at``, then ``file_name``).
 Each applied file has one commit: its per-key change (least ``row_ord``
-line and line count) is written under ``changes/seq=N`` and its row in the
+line and line count) is written under ``changes/file_key=...`` and its row in the
 ``log`` table records the commit. Readers only see changes whose file is in
 the log, so a run that stops part-way loses nothing and counts nothing
-twice: the next run overwrites the uncommitted changes and logs them.
+twice: folders are named after their file, so whatever order the next run applies
+files in, it overwrites the uncommitted changes before it logs them.
 
 Runs take up to ``files_per_run`` pending files at a time and compute all of
 their changes in one distributed aggregation, so the cost per run is one
@@ -17,7 +18,7 @@ smaller ``row_ord`` replaces the stored line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -27,6 +28,11 @@ KEYS = ["source_file", "job_id"]
 LOG_SCHEMA = "seq bigint, file_name string, source_file string, ingested_at timestamp_ntz, lines bigint"
 
 
+def file_key() -> Column:
+    """The name of a file's folder of changes."""
+    return F.md5(F.concat_ws(":", "source_file", "file_name")).alias("file_key")
+
+
 def read_log(spark: SparkSession, store_dir: str) -> DataFrame:
     """The applied-files log: one row per committed file with its commit number."""
     try:
@@ -45,7 +51,7 @@ def apply_pending(spark: SparkSession, lines: DataFrame, store_dir: str, files_p
     """Commit the next ``files_per_run`` unapplied files in arrival order; return how many."""
     log = read_log(spark, store_dir)
     last = log.agg(F.max("seq")).first()[0] or 0
-    pending = landed_files(lines).join(log.select("file_name"), "file_name", "left_anti")
+    pending = landed_files(lines).join(log.select("file_name", "source_file"), ["file_name", "source_file"], "left_anti")
     ordered = global_rank(pending.withColumn("_t", F.unix_micros(F.col("ingested_at").cast("timestamp"))),
                           "_t", name="_pos", tiebreak=["file_name"])
     batch = ordered.where(F.col("_pos") <= files_per_run) \
@@ -58,12 +64,12 @@ def apply_pending(spark: SparkSession, lines: DataFrame, store_dir: str, files_p
         return 0
     # At most files_per_run rows: a bounded list of files joined to the landed lines.
     changes = lines.where(F.col("job_id").isNotNull()) \
-        .join(F.broadcast(batch.select("file_name", "seq")), "file_name") \
-        .groupBy("seq", *KEYS).agg(
+        .join(F.broadcast(batch.select("file_name", "source_file")), ["file_name", "source_file"]) \
+        .groupBy(file_key(), *KEYS).agg(
             F.min_by(F.struct("row_ord", "file_name", "ingested_at"), "row_ord").alias("line"),
             F.count(F.lit(1)).alias("lines"))
     changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("seq").parquet(f"{store_dir}/changes")
+        .partitionBy("file_key").parquet(f"{store_dir}/changes")
     batch.write.mode("append").parquet(f"{store_dir}/log")
     return count
 
@@ -80,13 +86,13 @@ def apply_all(spark: SparkSession, lines: DataFrame, store_dir: str, files_per_r
 
 def current_table(spark: SparkSession, store_dir: str) -> DataFrame:
     """The upserted table over all committed files: stored line and versions per key."""
-    log = read_log(spark, store_dir).select("seq")
+    log = read_log(spark, store_dir).select(file_key())
     try:
         changes = spark.read.parquet(f"{store_dir}/changes")
     except AnalysisException:
         return spark.createDataFrame([], "source_file string, job_id string, row_ord bigint, file_name string, "
                                          "ingested_at timestamp_ntz, versions bigint")
-    committed = changes.join(log, "seq", "left_semi")
+    committed = changes.join(log, "file_key", "left_semi")
     table = committed.groupBy(*KEYS).agg(F.min_by("line", "line.row_ord").alias("line"),
                                          F.sum("lines").alias("versions"))
     return table.select(*KEYS, "line.row_ord", "line.file_name", "line.ingested_at",

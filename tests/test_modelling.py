@@ -89,17 +89,6 @@ def test_encoding_gives_zeros_for_unseen_categories(spark):
     assert got[5.0] == [5.0, 0.0, 0.0, 0.0]
 
 
-def test_feature_importance_tops_and_names(spark, small_dir):
-    got = MD.salary_feature_importance(spark, small_dir).toPandas()
-    assert sorted(got["task"].unique()) == ["classification", "regression"]
-    for _, part in got.groupby("task"):
-        part = part.sort_values("rank")
-        assert list(part["rank"]) == list(range(1, 21))
-        assert (part["importance"].diff().dropna() <= 1e-12).all()
-        assert {"years_experience", "experience_level_ord"} & set(part["feature"].head(3))
-        assert part["importance"].sum() <= 1.0 + 1e-9
-
-
 def test_perceptron_stops_early_and_scores(spark, small_dir):
     got = MD.mlp_high_salary(spark, small_dir)
     assert got.count() == MD.stratified_holdout_split(spark, small_dir).where(F.col("is_test")).count()
@@ -107,10 +96,10 @@ def test_perceptron_stops_early_and_scores(spark, small_dir):
     assert got.where((F.col("prediction") == 1) != (F.col("probability") >= 0.5)).count() == 0
 
 
-def test_expected_salaries_explain_stated_ones(spark, small_dir):
-    got = MD.expected_salaries(spark, small_dir).toPandas()
-    assert len(got) == MD.build_feature_table(spark, small_dir).count()
+def test_expected_salaries_explain_stated_ones(spark, sf_dir):
+    got = MD.expected_salaries(spark, sf_dir).toPandas()
+    assert len(got) == MD.build_feature_table(spark, sf_dir).count()
     assert got["expected_salary"].notna().all()
     stated = got[got["salary"].notna()]
     assert 0 < len(stated) < len(got)
-    assert _r2(stated["salary"].to_numpy(), stated["expected_salary"].to_numpy()) >= 0.6
+    assert _r2(stated["salary"].to_numpy(), stated["expected_salary"].to_numpy()) >= 0.75

@@ -1,4 +1,5 @@
 import datetime
+import shutil
 import tempfile
 
 import duckdb
@@ -124,7 +125,7 @@ def test_upsert_commits_files_in_arrival_order_and_resumes(spark):
     spark.createDataFrame([(99, "a", "J9", (1, "x", datetime.datetime(2024, 1, 1)), 5)],
                           "seq int, source_file string, job_id string, "
                           "line struct<row_ord:bigint, file_name:string, ingested_at:timestamp_ntz>, lines bigint") \
-        .drop("seq").write.mode("overwrite").parquet(f"{store}/changes/seq=99")
+        .drop("seq").write.mode("overwrite").parquet(f"{store}/changes/file_key=unfinished")
     partial = {(r.source_file, r.job_id): r.versions for r in upsert.current_table(spark, store).collect()}
     assert ("a", "J9") not in partial
     assert partial[("a", "J1")] == 1
@@ -135,3 +136,16 @@ def test_upsert_commits_files_in_arrival_order_and_resumes(spark):
     # The late file's smaller row_ord replaced the stored line of J4.
     j4 = [r for r in got.collect() if r.job_id == "J4" and r.source_file == "a"][0]
     assert j4.row_ord == 0 and j4.file_name.endswith("2024-03-03/drop-000.csv")
+
+
+def test_upsert_counts_once_when_an_earlier_file_lands_after_a_stop(spark):
+    day = lambda d: datetime.datetime(2024, 1, d)
+    # Made-up lines. The earlier file has no job ids.
+    schema = "source_file string, job_id string, row_ord bigint, file_name string, ingested_at timestamp_ntz"
+    late = spark.createDataFrame([("a", "J1", 5, "late.csv", day(2))], schema)
+    early = spark.createDataFrame([("a", None, 1, "early.csv", day(1))], schema)
+    done, stopped = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    upsert.apply_all(spark, late, done)
+    shutil.copytree(f"{done}/changes", f"{stopped}/changes")  # stopped before the log was written
+    assert upsert.apply_all(spark, early.union(late), stopped) == 2
+    assert [(r.job_id, r.versions) for r in upsert.current_table(spark, stopped).collect()] == [("J1", 1)]
