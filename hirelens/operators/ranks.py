@@ -17,11 +17,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def even_ranges(df: DataFrame, order: str, buckets: int = 256, name: str = "range") -> DataFrame:
+#: Rows of a range, about, where there are more than fit into the least number of ranges.
+RANGE_ROWS = 5_000_000
+MIN_RANGES = 256
+
+
+def even_ranges(df: DataFrame, order: str, buckets: int | None = None, name: str = "range") -> DataFrame:
     """Number each row's range of the numeric key ``order``; ranges rise with the key and hold like shares of the rows.
 
-    Equal keys always share a range, so a key that repeats often makes its range larger.
+    Equal keys always share a range, so a key that repeats often makes its range larger. Unless told by ``buckets``,
+    the number of ranges grows with the rows.
     """
+    buckets = buckets or max(MIN_RANGES, -(-df.count() // RANGE_ROWS))
     shares = [i / buckets for i in range(1, buckets)]
     cuts = df.agg(F.percentile_approx(order, shares, 20 * buckets)).first()[0] if shares else None
     inner = sorted({float(c) for c in cuts or []})
@@ -32,7 +39,7 @@ def even_ranges(df: DataFrame, order: str, buckets: int = 256, name: str = "rang
 
 
 def global_running_sum(df: DataFrame, order: str, sums: dict[str, object], by: Sequence[str] = (),
-                       buckets: int = 256, tiebreak: Sequence[str] = ()) -> DataFrame:
+                       buckets: int | None = None, tiebreak: Sequence[str] = ()) -> DataFrame:
     """Add running sums over ascending ``order`` within each ``by`` group.
 
     ``order`` must be a numeric column, unique within a group together with
@@ -58,7 +65,7 @@ def global_running_sum(df: DataFrame, order: str, sums: dict[str, object], by: S
                     *[f"_ob_{c}" for c in by], "_ob_bucket")
 
 
-def global_rank(df: DataFrame, order: str, by: Sequence[str] = (), name: str = "rank", buckets: int = 256,
+def global_rank(df: DataFrame, order: str, by: Sequence[str] = (), name: str = "rank", buckets: int | None = None,
                 tiebreak: Sequence[str] = ()) -> DataFrame:
     """1-based position of each row by ascending ``order`` then ``tiebreak`` within ``by``."""
     return global_running_sum(df, order, {name: F.lit(1).cast("bigint")}, by, buckets, tiebreak)

@@ -45,6 +45,24 @@ def skill_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         "month", "skill", "postings", "share", change.alias("share_change"))
 
 
+def next_skill_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each skill, how often every other skill is asked for with it, and how much more such postings pay.
+
+    Pay is taken over the median of the posting's level and country, so that a skill that seniors name doesn't seem to pay.
+    """
+    m = merged_table(spark, data_dir).select(*PEER_KEYS, "salary_usd", skill_items().alias("skills"))
+    medians = exact_quantiles(m, "salary_usd", {"peer_median": 0.5}, by=PEER_KEYS).drop("_n")
+    named = _attach(m, medians, PEER_KEYS).select("skills", (F.col("salary_usd") - F.col("peer_median")).alias("pay"))
+    sums = lambda n, pay, rows: [F.count(F.lit(1)).alias(n), F.sum("pay").alias(pay), F.count("pay").alias(rows)]
+    single = named.select(F.explode("skills").alias("skill"), "pay").groupBy("skill").agg(*sums("named", "all_pay", "all_paid"))
+    pairs = named.select(F.explode("skills").alias("skill"), "skills", "pay").select("skill", F.explode("skills").alias("next_skill"), "pay") \
+        .where("skill <> next_skill").groupBy("skill", "next_skill").agg(*sums("postings", "both_pay", "both_paid"))
+    without = F.try_divide(F.col("all_pay") - F.coalesce("both_pay", F.lit(0.0)), F.col("all_paid") - F.col("both_paid"))
+    return pairs.join(single, "skill").select(
+        "skill", "next_skill", "postings", (F.col("postings") / F.col("named")).alias("share"),
+        (F.try_divide("both_pay", "both_paid") - without).alias("pay_gain"))
+
+
 def open_postings_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings open for applications on each day, with those that open and close on it.
 
@@ -108,3 +126,14 @@ p AS (SELECT posting_date::DATE AS a, application_deadline::DATE AS z FROM merge
 days AS (SELECT unnest(generate_series((SELECT min(a) FROM p), (SELECT max(z) FROM p), INTERVAL 1 DAY))::DATE AS day)
 SELECT day, count(*) AS open_postings, count(*) FILTER (a = day) AS opened, count(*) FILTER (z = day) AS closing
 FROM days JOIN p ON day BETWEEN a AND z GROUP BY day"""
+
+
+NEXT_SKILL_GAINS_SQL = f"""WITH {MERGED_POSTINGS_CTE},
+p AS (SELECT list_distinct({list_items('required_skills')}) AS skills,
+  salary_usd - quantile_cont(salary_usd, 0.5) OVER (PARTITION BY experience_level, company_location) AS pay FROM merged),
+named AS (SELECT unnest(skills) AS skill, skills, pay FROM p),
+pairs AS (SELECT DISTINCT skill, unnest(skills) AS next_skill FROM named)
+SELECT pairs.skill, next_skill, count(*) FILTER (list_contains(skills, next_skill)) AS postings,
+  count(*) FILTER (list_contains(skills, next_skill)) / count(*) AS share,
+  avg(pay) FILTER (list_contains(skills, next_skill)) - avg(pay) FILTER (NOT list_contains(skills, next_skill)) AS pay_gain
+FROM pairs JOIN named ON named.skill = pairs.skill WHERE pairs.skill <> next_skill GROUP BY pairs.skill, next_skill"""

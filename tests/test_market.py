@@ -8,6 +8,7 @@ KEYS = {
     "skill_demand_trend": ["month", "skill"],
     "salary_peer_rank": ["source_file", "row_ord"],
     "open_postings_by_day": ["day"],
+    "next_skill_gains": ["skill", "next_skill"],
 }
 
 

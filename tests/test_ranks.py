@@ -22,3 +22,9 @@ def test_ranks_of_empty_and_constant_keys(spark):
     rows = spark.range(5).withColumn("key", F.lit(7.0))
     assert global_rank(rows.limit(0), "key", tiebreak=["id"]).count() == 0
     assert sorted(r["rank"] for r in global_rank(rows, "key", tiebreak=["id"]).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_number_of_ranges_grows_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr("hirelens.operators.ranks.RANGE_ROWS", 10)
+    rows = spark.range(6_000).withColumn("key", F.col("id").cast("double"))
+    assert 500 < even_ranges(rows, "key").select("range").distinct().count() <= 600
