@@ -180,8 +180,12 @@ def _groups(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     near = materialize(places.join(first, ["tree", "region"]).where("a != b").select("a", "b").distinct(), "pairs")
     links = _confirmed(near, docs, shingle_words, percent)
 
-    rare = _rare_shingles(docs, shingle_words, percent).join(distinct.select("a", "n"), "a")
-    rest = materialize(_open_pairs(rare, connected_components(links), percent).join(near, ["a", "b"], "left_anti"), "pairs")
+    # The rare shingles and their shuffles go before the sets of the remaining pairs are written.
+    with scratch_tables(docs.sparkSession):
+        rare = _rare_shingles(docs, shingle_words, percent).join(distinct.select("a", "n"), "a")
+        rest = _open_pairs(rare, connected_components(links), percent).join(near, ["a", "b"], "left_anti")
+        rest = materialize(rest, "pairs", keep=True)
+        del rare
     links = links.union(_confirmed(rest, docs, shingle_words, percent))
     linked = connected_components(links)
 

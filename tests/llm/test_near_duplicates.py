@@ -1,7 +1,10 @@
 import random
+from pathlib import Path
 
+from hirelens.llm import near_duplicates as operator
 from hirelens.llm.near_duplicates import near_duplicates, shingle_set
 from hirelens.operators.components import connected_components
+from hirelens.session import shared_dir
 
 
 def test_groups_match_all_pairs(spark, odd_docs):
@@ -53,3 +56,11 @@ def test_every_pair_among_pages_with_common_boilerplate_is_found(spark):
     assert all(alike(i, j) >= 0.8 for i, j in pairs.items()) and alike(1, 2) < 0.8
     found = near_duplicates(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in found} == {i: pairs.get(i, i) for i in range(len(texts))}
+
+
+def test_rare_shingles_are_deleted_before_the_last_pairs_are_confirmed(spark, monkeypatch):
+    tables = lambda: set(Path(shared_dir(spark).removeprefix("file:"), "hirelens").glob("rare-*"))
+    confirm, before, left = operator._confirmed, tables(), []
+    monkeypatch.setattr(operator, "_confirmed", lambda *args: left.append(tables() - before) or confirm(*args))
+    near_duplicates(spark.createDataFrame([(1, "a b c d e f g"), (2, "h i j k l m n")], "doc_id long, text string"))
+    assert left == [set(), set()]
