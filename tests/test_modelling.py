@@ -103,3 +103,16 @@ def test_expected_salaries_explain_stated_ones(spark, sf_dir):
     stated = got[got["salary"].notna()]
     assert 0 < len(stated) < len(got)
     assert _r2(stated["salary"].to_numpy(), stated["expected_salary"].to_numpy()) >= 0.75
+
+
+@pytest.mark.parametrize("name", ["boosted_high_salary"])
+def test_boosted_trees_reach_their_scores_in_few_jobs(spark, sf_dir, name):
+    test = MD.stratified_holdout_split(spark, sf_dir).where("is_test").count()
+    spark.sparkContext.setJobGroup(name, name)
+    got = getattr(MD, name)(spark, sf_dir)
+    assert got.count() == test
+    # A job for every level of every tree would be more than a thousand.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(name)) < 200
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    if name == "boosted_high_salary":
+        assert MD.model_scores(spark, sf_dir, got).first()["auc"] >= 0.9
