@@ -105,9 +105,10 @@ def test_expected_salaries_explain_stated_ones(spark, sf_dir):
     assert _r2(stated["salary"].to_numpy(), stated["expected_salary"].to_numpy()) >= 0.75
 
 
-@pytest.mark.parametrize("name", ["boosted_high_salary"])
+@pytest.mark.parametrize("name", ["boosted_high_salary", "boosted_salary_regression"])
 def test_boosted_trees_reach_their_scores_in_few_jobs(spark, sf_dir, name):
-    test = MD.stratified_holdout_split(spark, sf_dir).where("is_test").count()
+    split = MD.stratified_holdout_split if name == "boosted_high_salary" else MD.holdout_split
+    test = split(spark, sf_dir).where("is_test").count()
     spark.sparkContext.setJobGroup(name, name)
     got = getattr(MD, name)(spark, sf_dir)
     assert got.count() == test
@@ -116,3 +117,6 @@ def test_boosted_trees_reach_their_scores_in_few_jobs(spark, sf_dir, name):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     if name == "boosted_high_salary":
         assert MD.model_scores(spark, sf_dir, got).first()["auc"] >= 0.9
+    else:
+        d = MD.build_feature_table(spark, sf_dir).select(*KEYS, P.TARGET)
+        assert MT.regression_metrics(got.join(d, KEYS), P.TARGET, "prediction").first()["r2"] >= 0.75
