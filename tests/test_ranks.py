@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from hirelens.operators import features as FE
 from hirelens.operators.ranks import even_ranges, global_rank
 
 
@@ -28,3 +29,22 @@ def test_number_of_ranges_grows_with_the_rows(spark, monkeypatch):
     monkeypatch.setattr("hirelens.operators.ranks.RANGE_ROWS", 10)
     rows = spark.range(6_000).withColumn("key", F.col("id").cast("double"))
     assert 500 < even_ranges(rows, "key").select("range").distinct().count() <= 600
+
+
+def _counted(spark):
+    """Rows that count how often they are made."""
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def key(i):
+        seen.add(1)
+        return i
+
+    return seen, spark.range(100).select(key("id").alias("key"), (F.col("id") % 3 == 0).cast("int").alias("label"))
+
+
+@pytest.mark.parametrize("split", [lambda rows: FE.holdout_split(rows, ["key"]), lambda rows: FE.stratified_split(rows, ["key"], "label")])
+def test_splits_make_their_rows_once(spark, split):
+    seen, rows = _counted(spark)
+    assert split(rows).where("is_test").count() == 20
+    assert seen.value == 100
