@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelens.operators import features as FE
+from hirelens.operators import metrics as MT
 from hirelens.operators.ranks import even_ranges, global_rank
 
 
@@ -48,3 +49,10 @@ def test_splits_make_their_rows_once(spark, split):
     seen, rows = _counted(spark)
     assert split(rows).where("is_test").count() == 20
     assert seen.value == 100
+
+
+@pytest.mark.parametrize("metric", [MT.roc_curve, MT.roc_auc])
+def test_roc_metrics_make_their_rows_once(spark, metric):
+    seen, rows = _counted(spark)
+    assert metric(rows, "label", "key").count() == (101 if metric is MT.roc_curve else 1)
+    assert seen.value == 100
