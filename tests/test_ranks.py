@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hirelens.operators import features as FE
 from hirelens.operators import metrics as MT
 from hirelens.operators.ranks import even_ranges, global_rank
+from hirelens.plans import features as PF
 
 
 @pytest.mark.parametrize("key", [
@@ -56,3 +57,12 @@ def test_roc_metrics_make_their_rows_once(spark, metric):
     seen, rows = _counted(spark)
     assert metric(rows, "label", "key").count() == (101 if metric is MT.roc_curve else 1)
     assert seen.value == 100
+
+
+def test_folds_come_from_one_running_count(spark, small_dir, monkeypatch):
+    calls, count = [], PF.global_running_sum
+    monkeypatch.setattr(PF, "global_running_sum", lambda *a, **k: calls.append(a) or count(*a, **k))
+    got = PF.fold_assignment(spark, small_dir)
+    sizes = [r["count"] for r in got.groupBy("label", "strat_fold").count().orderBy("label", "strat_fold").collect()]
+    assert len(calls) == 1 and len(sizes) == 10
+    assert max(sizes[:5]) - min(sizes[:5]) <= 1 and max(sizes[5:]) - min(sizes[5:]) <= 1
