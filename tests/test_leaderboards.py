@@ -39,3 +39,9 @@ def test_feature_importance_tops_and_names(spark, small_dir):
         assert list(part["rank"]) == list(range(1, 21)) and (part["importance"].diff().dropna() <= 0).all()
         assert {"years_experience", "experience_level_ord"} & set(part["feature"].head(3))
         assert 0.5 < part["importance"].sum() <= 1 + 1e-9
+
+
+def test_a_single_fit_needs_no_folds(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(L, "fold_assignment", None)
+    _, blocks = L.layout_and_blocks(spark, small_dir, "regression", L.HELD[:1])
+    assert blocks.count() > 0
