@@ -120,3 +120,16 @@ def test_boosted_trees_reach_their_scores_in_few_jobs(spark, sf_dir, name):
     else:
         d = MD.build_feature_table(spark, sf_dir).select(*KEYS, P.TARGET)
         assert MT.regression_metrics(got.join(d, KEYS), P.TARGET, "prediction").first()["r2"] >= 0.75
+
+
+def test_expected_salaries_rank_written_rows(spark, sf_dir, monkeypatch):
+    ranked = []
+
+    def folds(rows, *_):
+        ranked.extend(rows.inputFiles())
+        raise InterruptedError
+
+    monkeypatch.setattr(MD.FE, "contiguous_folds", folds)
+    with pytest.raises(InterruptedError):
+        MD.expected_salaries(spark, sf_dir)
+    assert ranked and not [f for f in ranked if "posting_feed" in f]
