@@ -37,12 +37,13 @@ def _counted(spark):
     """Rows that count how often they are made."""
     seen = spark.sparkContext.accumulator(0)
 
-    @F.udf("long")
     def key(i):
         seen.add(1)
         return i
 
-    return seen, spark.range(100).select(key("id").alias("key"), (F.col("id") % 3 == 0).cast("int").alias("label"))
+    # Otherwise Spark may call it once for a filter and once for the column.
+    made = F.udf(key, "long").asNondeterministic()
+    return seen, spark.range(100).select(made("id").alias("key"), (F.col("id") % 3 == 0).cast("int").alias("label"))
 
 
 @pytest.mark.parametrize("split", [lambda rows: FE.holdout_split(rows, ["key"]), lambda rows: FE.stratified_split(rows, ["key"], "label")])
