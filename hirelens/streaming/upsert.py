@@ -25,6 +25,8 @@ from pyspark.sql.utils import AnalysisException
 from hirelens.operators.ranks import global_rank
 
 KEYS = ["source_file", "job_id"]
+#: Landed lines that one task turns into changes, about, at most.
+TASK_LINES = 1_000_000
 LOG_SCHEMA = "seq bigint, file_name string, source_file string, ingested_at timestamp_ntz, lines bigint"
 
 
@@ -63,11 +65,15 @@ def apply_pending(spark: SparkSession, lines: DataFrame, store_dir: str, files_p
     if count == 0:
         return 0
     # At most files_per_run rows: a bounded list of files joined to the landed lines.
-    changes = lines.where(F.col("job_id").isNotNull()) \
-        .join(F.broadcast(batch.select("file_name", "source_file")), ["file_name", "source_file"]) \
-        .groupBy(file_key(), *KEYS).agg(
-            F.min_by(F.struct("row_ord", "file_name", "ingested_at"), "row_ord").alias("line"),
-            F.count(F.lit(1)).alias("lines"))
+    parts = F.ceil(F.col("lines") / TASK_LINES).alias("_parts")
+    landed = lines.select(*KEYS, "row_ord", "file_name", "ingested_at").where(F.col("job_id").isNotNull()) \
+        .join(F.broadcast(batch.select("file_name", "source_file", parts)), ["file_name", "source_file"])
+    # All changes of a file come from one task, or a few for a large file. Otherwise every task would add a small file to
+    # every folder, and their number would grow with both.
+    own = landed.select("*", file_key(), F.pmod(F.hash("job_id"), F.col("_parts")).alias("_part")).repartition("file_key", "_part")
+    changes = own.groupBy("file_key", "_part", *KEYS).agg(
+        F.min_by(F.struct("row_ord", "file_name", "ingested_at"), "row_ord").alias("line"),
+        F.count(F.lit(1)).alias("lines")).drop("_part")
     changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("file_key").parquet(f"{store_dir}/changes")
     batch.write.mode("append").parquet(f"{store_dir}/log")

@@ -138,6 +138,22 @@ def test_upsert_commits_files_in_arrival_order_and_resumes(spark):
     assert j4.row_ord == 0 and j4.file_name.endswith("2024-03-03/drop-000.csv")
 
 
+def test_upsert_writes_one_file_of_changes_per_landed_file(spark):
+    # Made-up lines of three files, spread over many tasks.
+    rows = spark.range(60_000, numPartitions=8).select(
+        F.lit("a").alias("source_file"), F.concat(F.lit("J"), "id").alias("job_id"), F.col("id").alias("row_ord"),
+        F.concat(F.lit("drop-"), F.col("id") % 3).alias("file_name"), F.lit(datetime.datetime(2024, 1, 1)).cast("timestamp_ntz").alias("ingested_at"))
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert upsert.apply_all(spark, rows, store) == 3
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    assert len(spark.read.parquet(f"{store}/changes").inputFiles()) == 3
+    assert upsert.current_table(spark, store).count() == 60_000
+
+
 def test_upsert_counts_once_when_an_earlier_file_lands_after_a_stop(spark):
     day = lambda d: datetime.datetime(2024, 1, d)
     # Made-up lines. The earlier file has no job ids.
