@@ -30,6 +30,30 @@ def test_dates_ignore_the_session_time_zone(spark):
     assert [tuple(r) for r in rows] == [("2024-03-10 02:30:00", False), ("2024-03-10 00:00:00", False), (None, True)]
 
 
+def test_each_raw_field_is_parsed_once(spark, small_dir, capsys):
+    from hirelens.functions.columns import DATE_PATTERN, NUMBER_PATTERN
+    from hirelens.sources.feeds import read_feed
+    fields = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        cleaning.parse_feed_lines(read_feed(spark, small_dir, "b"), "b").explain()
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", fields)
+    plan = capsys.readouterr().out
+    assert (plan.count(NUMBER_PATTERN), plan.count(DATE_PATTERN)) == (6, 2)
+
+
+def test_fields_are_stripped_parsed_and_checked(spark):
+    from hirelens.functions.columns import parse_fails, parse_number, strip_text
+    # Texts made up for the test: padding of several kinds, missing tokens, and numbers that a plain cast would take.
+    texts = ["\u00a0 12\t", "1e3\n", " n/a ", "", None, "1d", "Infinity", "NaN", "a b ", "\u3000x\u2003", " \n "]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").withColumn("s", strip_text("t"))
+    rows = rows.withColumn("n", parse_number("s", stripped=True)).withColumn("bad", parse_fails("s", "n")).orderBy("i").collect()
+    assert [r.s for r in rows] == ["12", "1e3", "n/a", "", None, "1d", "Infinity", "NaN", "a b", "x", ""]
+    assert [r.n for r in rows] == [12.0, 1000.0] + [None] * 9
+    assert [r.t for r in rows if r.bad] == ["1d", "Infinity", "a b ", "\u3000x\u2003"]
+
+
 def test_keep_first_keeps_every_row_without_a_key(spark):
     from hirelens.operators.clean import keep_first
     rows = spark.createDataFrame([("x", 3), ("x", 1), (None, 2), (None, 4), ("y", 5)], "k string, o long")
